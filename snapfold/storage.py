@@ -46,6 +46,11 @@ CSV_OPTIONS = {
 }
 
 
+# Reading back: an unquoted empty field is NULL and a quoted one the empty
+# string, so the null token used on read must differ from "".
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def _missing_path(error: AnalysisException) -> bool:
     return (error.getCondition() or "") == "PATH_NOT_FOUND"
 
@@ -145,7 +150,7 @@ def write_csv_export(table: VersionedTable, df: DataFrame) -> str:
 
 def read_csv_export(table: VersionedTable, schema: T.StructType) -> DataFrame:
     """Read the latest CSV export back with its declared schema."""
-    return table.read(schema, options=CSV_OPTIONS)
+    return table.read(schema, options=CSV_READ_OPTIONS)
 
 
 AUDIT_STAGES = ["ingest", "clean", "enrich"]
