@@ -8,7 +8,7 @@ A failing stage raises before anything later runs; earlier outputs stay.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,12 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _tables: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> storage.VersionedTable:
-        return storage.VersionedTable(self.spark, f"{self.root.rstrip('/')}/{name}")
+        if name not in self._tables:
+            self._tables[name] = storage.VersionedTable(self.spark, f"{self.root.rstrip('/')}/{name}")
+        return self._tables[name]
 
     @property
     def coins(self) -> storage.VersionedTable:

@@ -123,10 +123,14 @@ def scan_csv(files: DataFrame, schema: T.StructType = schemas.RISK_SCHEMA) -> Da
     empty field and the tokens in ``CSV_NULL_TOKENS`` read as NULL, and
     numeric columns are cast to double (unparsable text gives NULL).
     """
-    lines = files.select(
-        csv_fields(F.element_at(_lines(F.col("body")), 1)).alias("header"),
-        F.posexplode(_lines(F.col("body"))).alias("pos", "line"),
-    ).filter((F.col("pos") > 0) & (F.col("line") != ""))
+    # Per-file arrays are computed once per file, before the explode; an
+    # expression next to a generator would be evaluated once per output row.
+    per_file = files.select(_lines(F.col("body")).alias("lines")).select(
+        csv_fields(F.element_at(F.col("lines"), 1)).alias("header"), "lines"
+    )
+    lines = per_file.select("header", F.posexplode("lines").alias("pos", "line")).filter(
+        (F.col("pos") > 0) & (F.col("line") != "")
+    )
     fields = lines.select("header", csv_fields(F.col("line")).alias("fields"))
     cols = []
     for f in schema.fields:
@@ -291,15 +295,17 @@ def html_first_table_rows(files: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("body"), _XML_COMMENT, "")
     table = F.regexp_extract(body, r"(?is)<table\b[^>]*>(.*?)</table\s*>", 1)
     rows = F.regexp_extract_all(table, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
-    header_row = F.get(F.filter(rows, lambda r: r.rlike(r"(?i)<th\b")), 0)
+    per_page = files.select("path", rows.alias("rows"))
+    # Header and body rows are computed once per page, before the explode;
+    # an expression next to a generator would run once per output row.
+    header_row = F.get(F.filter("rows", lambda r: r.rlike(r"(?i)<th\b")), 0)
     header = F.transform(
         F.regexp_extract_all(header_row, F.lit(r"(?is)<th\b[^>]*>(.*?)</th\s*>"), 1),
         html_cell_text,
     )
-    body_rows = F.filter(rows, lambda r: r.rlike(r"(?i)<td\b"))
-    exploded = files.select(
-        "path", header.alias("header"), F.posexplode(body_rows).alias("pos", "row")
-    )
+    body_rows = F.filter("rows", lambda r: r.rlike(r"(?i)<td\b"))
+    per_page = per_page.select("path", header.alias("header"), body_rows.alias("body_rows"))
+    exploded = per_page.select("path", "header", F.posexplode("body_rows").alias("pos", "row"))
     return exploded.select(
         "path",
         (F.col("pos") + 1).cast("int").alias("row_no"),

@@ -80,6 +80,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/commits"
+        self._known: dict | None = None
 
     def commits(self) -> DataFrame | None:
         try:
@@ -89,13 +90,20 @@ class VersionedTable:
                 return None
             raise
 
-    def latest(self) -> dict | None:
-        """The newest commit record, or None when nothing was ever committed."""
+    def latest(self, refresh: bool = False) -> dict | None:
+        """The newest commit record, or None when nothing was ever committed.
+
+        The record this object last wrote or read is reused unless
+        ``refresh`` is set; with one writer per table it is the newest.
+        """
+        if self._known is not None and not refresh:
+            return self._known
         log = self.commits()
         if log is None:
             return None
         rows = log.orderBy(F.desc("version")).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        self._known = rows[0].asDict() if rows else None
+        return self._known
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -129,6 +137,7 @@ class VersionedTable:
         self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(self.log_path)
+        self._known = dict(zip(_LOG_SCHEMA.fieldNames(), record))
         return folder
 
     def read(self, schema: T.StructType, name: str = "data", options: dict | None = None) -> DataFrame:
