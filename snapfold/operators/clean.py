@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapfold import schemas
 from snapfold.functions import nan_to_null, parse_utc_timestamp, round_half_up
+from snapfold.operators.quantiles import quantile_struct
 
 # Constants that stand in for missing text keys and labels.
 TEXT_DEFAULTS = {"symbol": "UNKNOWN", "name": "Unknown", "id": "unknown"}
@@ -72,17 +73,15 @@ def parse_timestamps(df: DataFrame, columns: tuple[str, ...] = ("last_updated",
 def column_medians_row(df: DataFrame, columns: list[str], approx: bool = False) -> Column:
     """A struct-valued scalar subquery holding each column's median.
 
-    Exact medians average the two middle values of an even count; the
+    Exact medians average the two middle values of an even count and are
+    selected by a distributed sort (``snapfold.operators.quantiles``); the
     approximate ones return a column value within ``APPROX_RELATIVE_ERROR``
     of the median's rank and combine partial sketches map-side.
     """
-    if approx:
-        accuracy = int(round(10 / APPROX_RELATIVE_ERROR))
-        fields = [
-            F.percentile_approx(nan_to_null(c), 0.5, accuracy).alias(c) for c in columns
-        ]
-    else:
-        fields = [F.median(nan_to_null(c)).alias(c) for c in columns]
+    if not approx:
+        return quantile_struct(df, columns, 0.5)
+    accuracy = int(round(10 / APPROX_RELATIVE_ERROR))
+    fields = [F.percentile_approx(nan_to_null(c), 0.5, accuracy).alias(c) for c in columns]
     return df.select(F.struct(*fields).alias("m")).scalar()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from snapfold import schemas
 from snapfold.functions import nan_to_null
 from snapfold.operators.clean import APPROX_RELATIVE_ERROR
+from snapfold.operators.quantiles import exact_quantiles
 
 # Measures summarised before cleaning, and after cleaning with quartiles.
 DESCRIBE_BASIC_COLUMNS = [
@@ -97,25 +98,34 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def _counts_per_column(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, non_missing) for every column, from one aggregate."""
+    row = df.agg(*[F.count(nan_to_null(c)).alias(c) for c in columns])
+    entries = [(c, [("non_missing", F.col(c))]) for c in columns]
+    return unpivot_struct_row(row, entries, "column_name")
+
+
 def column_medians(df: DataFrame, columns: list[str] | None = None, approx: bool = False) -> DataFrame:
     """column_name, non_missing and the (exact or approximate) median."""
     columns = columns or schemas.MEASURES
-    aggs = []
-    for c in columns:
-        value = nan_to_null(c)
-        aggs.append(F.count(value).alias(f"{c}__n"))
-        if approx:
-            accuracy = int(round(10 / APPROX_RELATIVE_ERROR))
-            aggs.append(F.percentile_approx(value, 0.5, accuracy).alias(f"{c}__m"))
-        else:
-            aggs.append(F.median(value).alias(f"{c}__m"))
-    row = df.agg(*aggs)
-    name = "median_approx" if approx else "median"
-    entries = [
-        (c, [("non_missing", F.col(f"{c}__n")), (name, F.col(f"{c}__m").cast("double"))])
-        for c in columns
-    ]
-    return unpivot_struct_row(row, entries, "column_name")
+    if approx:
+        accuracy = int(round(10 / APPROX_RELATIVE_ERROR))
+        row = df.agg(
+            *[F.percentile_approx(nan_to_null(c), 0.5, accuracy).alias(c) for c in columns]
+        )
+        medians = unpivot_struct_row(
+            row, [(c, [("median_approx", F.col(c).cast("double"))]) for c in columns], "column_name"
+        )
+        name = "median_approx"
+    else:
+        medians = exact_quantiles(df, columns, [0.5]).select(
+            "column_name", F.col("value").alias("median")
+        )
+        name = "median"
+    counts = _counts_per_column(df, columns)
+    return counts.join(F.broadcast(medians), "column_name", "left").select(
+        "column_name", "non_missing", name
+    )
 
 
 def describe(
@@ -127,8 +137,9 @@ def describe(
     """Summary statistics per column over values that are neither NULL nor NaN.
 
     cnt, mean, sample stddev (NULL below two values), min and max; with
-    ``quartiles``, q25/q50/q75 interpolated at p*(n-1) (or, with ``approx``,
-    column values within the rank error bound).
+    ``quartiles``, q25/q50/q75 interpolated at p*(n-1) (exact, by a
+    distributed selection) or, with ``approx``, column values within the
+    rank error bound (mergeable sketches).
     """
     aggs = []
     for c in columns:
@@ -140,13 +151,9 @@ def describe(
             F.min(v).alias(f"{c}__min"),
             F.max(v).alias(f"{c}__max"),
         ]
-        if quartiles:
-            if approx:
-                accuracy = int(round(10 / APPROX_RELATIVE_ERROR))
-                q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-            else:
-                q = F.percentile(v, [0.25, 0.5, 0.75])
-            aggs.append(q.alias(f"{c}__q"))
+        if quartiles and approx:
+            accuracy = int(round(10 / APPROX_RELATIVE_ERROR))
+            aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"))
     row = df.agg(*aggs)
     entries = []
     for c in columns:
@@ -155,16 +162,29 @@ def describe(
             ("mean", F.col(f"{c}__mean")),
             ("stddev", F.col(f"{c}__stddev")),
             ("min", F.col(f"{c}__min")),
+            ("max", F.col(f"{c}__max")),
         ]
-        if quartiles:
+        if quartiles and approx:
             fields += [
                 ("q25", F.col(f"{c}__q")[0].cast("double")),
                 ("q50", F.col(f"{c}__q")[1].cast("double")),
                 ("q75", F.col(f"{c}__q")[2].cast("double")),
             ]
-        fields.append(("max", F.col(f"{c}__max")))
         entries.append((c, fields))
-    return unpivot_struct_row(row, entries, "column_name")
+    stats = unpivot_struct_row(row, entries, "column_name")
+    if quartiles and not approx:
+        q = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+        wide = q.groupBy("column_name").agg(
+            *[
+                F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+                for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
+            ]
+        )
+        stats = stats.join(F.broadcast(wide), "column_name", "left")
+    order = ["column_name", "cnt", "mean", "stddev", "min"]
+    if quartiles:
+        order += ["q25", "q50", "q75"]
+    return stats.select(*order, "max")
 
 
 def describe_basic(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

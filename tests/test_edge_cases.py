@@ -223,3 +223,26 @@ def test_score_term_order_is_fixed(spark):
         raw = (1 - risk / 10) * 0.3 + s * 0.3 + c * 0.2 + p * 0.2
         assert r["investment_score"] == round(raw * 10000) / 10000
         assert not math.isnan(r["investment_score"])
+
+
+def test_exact_quantiles_match_plain_computation(spark):
+    import random
+
+    from snapfold.operators.quantiles import exact_quantiles
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(3001):
+        a = rng.choice([1.0, 1.0, 1.0, 2.5, rng.uniform(-5, 5)])
+        b = None if i % 4 == 0 else (float("nan") if i % 7 == 0 else rng.uniform(0, 100))
+        rows.append((a, b, None))
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(6)
+    got = {(r["column_name"], r["p"]): r["value"] for r in exact_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75]).collect()}
+    for name, idx in (("a", 0), ("b", 1)):
+        values = sorted(r[idx] for r in rows if r[idx] is not None and not math.isnan(r[idx]))
+        for p in (0.25, 0.5, 0.75):
+            pos = p * (len(values) - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            want = values[lo] if lo == hi else (hi - pos) * values[lo] + (pos - lo) * values[hi]
+            assert math.isclose(got[(name, p)], want, rel_tol=1e-12)
+    assert not any(k[0] == "c" for k in got)
