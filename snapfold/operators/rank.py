@@ -15,8 +15,9 @@ from snapfold.operators.sequence import global_row_number
 
 RANK = "market_cap_rank"
 
-# Fixed-width report label: rank, name, price with thousands separators, tier.
-LABEL_FORMAT = "#%3d  %-20s  $%,14.2f  [%s]"
+# Fixed-width report label: '#', rank in 3, name in 20, '$' price in 14 with
+# thousands separators and 2 decimals, tier in brackets, two spaces between.
+NAME_WIDTH = 20
 
 
 def _number_top(df: DataFrame, order: list[Column], k: int, out: str = "ord") -> DataFrame:
@@ -64,9 +65,22 @@ def top_k_by_score(
     return top.select("ord", *columns)
 
 
+def _pad_right(text: Column, width: int) -> Column:
+    """Pad with spaces to ``width`` code points; longer text is kept whole."""
+    return F.when(F.length(text) >= width, text).otherwise(F.rpad(text, width, " "))
+
+
 def row_label(rank: Column, name: Column, price: Column, tier: Column) -> Column:
-    """'#  1  Aurex                 $     48,000.00  [Top 10]'-style label."""
-    return F.format_string(LABEL_FORMAT, rank, name, price, tier)
+    """'#  1  Aurex                 $     48,000.00  [Top 10]'-style label.
+
+    The name is padded by code points (``rpad`` counts code points but would
+    cut longer names, so those are kept as they are).
+    """
+    return F.concat(
+        F.format_string("#%3d  ", rank),
+        _pad_right(F.coalesce(name, F.lit("null")), NAME_WIDTH),
+        F.format_string("  $%,14.2f  [%s]", price, tier),
+    )
 
 
 def format_row_labels(top: DataFrame) -> DataFrame:

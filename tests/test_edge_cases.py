@@ -246,3 +246,15 @@ def test_exact_quantiles_match_plain_computation(spark):
             want = values[lo] if lo == hi else (hi - pos) * values[lo] + (pos - lo) * values[hi]
             assert math.isclose(got[(name, p)], want, rel_tol=1e-12)
     assert not any(k[0] == "c" for k in got)
+
+
+def test_row_labels_pad_by_code_points_and_never_cut(spark):
+    from snapfold.operators.rank import row_label
+
+    # Made-up names for the test, one with a character outside the BMP.
+    rows = [(1, "Aurex", 48000.0, "Top 10"), (11316, "𝔸 long name that exceeds twenty", 0.125, "Top 100"), (7, "日本𝔸", 1234567.005, "Top 10")]
+    df = spark.createDataFrame(rows, "r int, n string, p double, t string")
+    labels = [r[0] for r in df.select(row_label(F.col("r"), F.col("n"), F.col("p"), F.col("t"))).collect()]
+    assert labels[0] == "#  1  Aurex                 $     48,000.00  [Top 10]"
+    assert labels[1] == "#11316  𝔸 long name that exceeds twenty  $          0.13  [Top 100]"
+    assert labels[2] == f"#  7  {'日本𝔸':<20}  $  1,234,567.01  [Top 10]"
