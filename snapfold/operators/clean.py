@@ -71,7 +71,7 @@ def parse_timestamps(df: DataFrame, columns: tuple[str, ...] = ("last_updated",
 
 
 def column_medians_row(df: DataFrame, columns: list[str], approx: bool = False) -> Column:
-    """A struct-valued scalar subquery holding each column's median.
+    """A struct holding each column's median (exact or approximate).
 
     Exact medians average the two middle values of an even count and are
     selected by a distributed sort (``snapfold.operators.quantiles``); the
@@ -141,10 +141,13 @@ def clean_steps(raw: DataFrame, approx: bool = False) -> dict[str, DataFrame]:
     ``deduped``: one row per id; ``filled``: typed, upper-cased, parsed,
     imputed, defaulted, rounded and tiered; ``cleaned``: ``filled`` rows
     with a positive price. Medians come from the deduplicated rows, before
-    the price filter, so non-positive prices take part in them.
+    the price filter, so non-positive prices take part in them. The typed
+    rows are checkpointed (``spark.checkpoint.dir`` must be set).
     """
     deduped = dedupe_by_key(raw)
-    typed = parse_timestamps(uppercase_symbol(cast_columns(deduped)))
+    # The typed rows feed both the medians and the output: checkpoint them to
+    # the shared folder once rather than shuffle the raw table twice.
+    typed = parse_timestamps(uppercase_symbol(cast_columns(deduped))).checkpoint(eager=True)
     filled = impute_median(typed, approx=approx)
     filled = fill_defaults(filled)
     filled = filled.withColumn("price_change_pct_24h", round_half_up("price_change_pct_24h", 4))

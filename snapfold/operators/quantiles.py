@@ -2,11 +2,12 @@
 
 Spark's exact ``percentile``/``median`` aggregate merges a map of every
 distinct value into a single final task. Here the values of all requested
-columns are unpivoted, counted per distinct value (so a hot value collapses
-map-side), numbered by a distributed running total in value order, and the
-values at the target ranks are picked with an equi-join on the column name
-against a small table of targets (a few rows per column). Nothing but the
-per-column results ever meets in one place.
+columns are unpivoted and counted per distinct value (a hot value collapses
+map-side), range-partitioned on (column, value) and checkpointed. A summary
+of one row per (partition, column), bounded by the partition count, locates
+the partition that holds each target rank; only the rows of those partitions
+are then ranked to pick the values. Only the summary and the picked values
+(a few per column) reach the driver.
 
 Interpolation follows the usual rule: quantile p sits at 0-based position
 p*(n-1) of the sorted values, between the values at its floor and ceiling.
@@ -14,11 +15,12 @@ p*(n-1) of the sorted values, between the values at its floor and ceiling.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfold.functions import nan_to_null
-from snapfold.operators.sequence import running_total
 
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -32,60 +34,87 @@ def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(pairs)).filter(F.col("value").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> DataFrame:
-    """(column_name, p, value) for each column with at least one value."""
+def _targets(sizes: dict[str, int], probabilities: list[float]) -> dict[tuple[str, float], tuple[float, int, int]]:
+    """(column, p) -> (position, floor rank, ceiling rank), 0-based."""
+    out = {}
+    for column, n in sizes.items():
+        for p in probabilities:
+            pos = p * (n - 1)
+            out[(column, p)] = (pos, math.floor(pos), math.ceil(pos))
+    return out
+
+
+def exact_quantile_values(df: DataFrame, columns: list[str], probabilities: list[float]) -> dict[tuple[str, float], float]:
+    """{(column, p): value} for each column with at least one value."""
     counts = long_values(df, columns).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    numbered = running_total(counts, ["column_name", "value"], "cnt", "upto")
-    # The running total spans all columns in name order; each column's ranks
-    # start after the values of the columns before it (one row per column).
-    sizes = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
-    sizes = sizes.withColumn(
-        "start",
-        F.coalesce(
-            F.sum("n").over(
-                Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-
-    targets = sizes.select(
-        "column_name",
-        F.inline(F.array(*[F.struct(F.lit(float(p)).alias("p")) for p in probabilities])),
-        "n",
-        "start",
+    ranged = (
+        counts.repartitionByRange("column_name", "value")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    position = (F.col("p") * (F.col("n") - 1)).cast("double")
-    targets = targets.select(
-        "column_name",
-        "p",
-        position.alias("pos"),
-        F.floor(position).cast("bigint").alias("lo"),
-        F.ceil(position).cast("bigint").alias("hi"),
-        "start",
+    summary = (
+        ranged.groupBy("_part", "column_name")
+        .agg(F.sum("cnt").alias("cnt"))
+        .orderBy("column_name", "_part")
+        .collect()
     )
-    # A distinct value covers its column's 0-based ranks [upto - cnt, upto) - start.
-    def covers(rank: Column) -> Column:
-        upto = F.col("upto") - F.col("start")
-        return (upto - F.col("cnt") <= rank) & (rank < upto)
+    # Ranks each (partition, column) block covers, in value order per column.
+    blocks: dict[str, list[tuple[int, int, int]]] = {}
+    sizes: dict[str, int] = {}
+    for row in summary:
+        start = sizes.get(row["column_name"], 0)
+        blocks.setdefault(row["column_name"], []).append((row["_part"], start, start + row["cnt"]))
+        sizes[row["column_name"]] = start + row["cnt"]
+    targets = _targets(sizes, probabilities)
 
-    picked = numbered.join(F.broadcast(targets), "column_name").filter(
-        covers(F.col("lo")) | covers(F.col("hi"))
-    )
-    ends = picked.groupBy("column_name", "p", "pos", "lo", "hi", "start").agg(
-        F.max(F.when(covers(F.col("lo")), F.col("value"))).alias("lo_value"),
-        F.max(F.when(covers(F.col("hi")), F.col("value"))).alias("hi_value"),
+    wanted: dict[tuple[str, int], set[int]] = {}
+    for (column, _), (_, lo, hi) in targets.items():
+        for rank in (lo, hi):
+            part, start, _ = next(b for b in blocks[column] if b[1] <= rank < b[2])
+            wanted.setdefault((column, part), set()).add(rank - start)
+    if not wanted:
+        return {}
+
+    chosen = F.lit(False)
+    for column, part in wanted:
+        chosen = chosen | ((F.col("column_name") == column) & (F.col("_part") == part))
+    block = Window.partitionBy("_part", "column_name").orderBy("value")
+    local = ranged.filter(chosen).withColumn(
+        "_upto", F.sum("cnt").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    lo_value, hi_value = F.col("lo_value"), F.col("hi_value")
-    interpolated = (F.col("hi") - F.col("pos")) * lo_value + (F.col("pos") - F.col("lo")) * hi_value
-    value = F.when(F.col("lo") == F.col("hi"), lo_value).otherwise(interpolated)
-    return ends.select("column_name", "p", value.alias("value"))
+    picks = F.lit(False)
+    for (column, part), ranks in wanted.items():
+        in_block = (F.col("column_name") == column) & (F.col("_part") == part)
+        for r in ranks:
+            picks = picks | (in_block & (F.col("_upto") - F.col("cnt") <= r) & (F.lit(r) < F.col("_upto")))
+    rows = local.filter(picks).select("column_name", "_part", "value", "cnt", "_upto").collect()
+
+    def value_at(column: str, rank: int) -> float:
+        part, start, _ = next(b for b in blocks[column] if b[1] <= rank < b[2])
+        local_rank = rank - start
+        for r in rows:
+            if r["column_name"] == column and r["_part"] == part and r["_upto"] - r["cnt"] <= local_rank < r["_upto"]:
+                return r["value"]
+        raise LookupError((column, rank))
+
+    out = {}
+    for (column, p), (pos, lo, hi) in targets.items():
+        low, high = value_at(column, lo), value_at(column, hi)
+        out[(column, p)] = low if lo == hi else (hi - pos) * low + (pos - lo) * high
+    return out
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> DataFrame:
+    """(column_name, p, value) for each column with at least one value."""
+    found = exact_quantile_values(df, columns, probabilities)
+    spark = df.sparkSession
+    rows = [(c, float(p), float(v)) for (c, p), v in sorted(found.items())]
+    return spark.createDataFrame(rows, "column_name string, p double, value double")
 
 
 def quantile_struct(df: DataFrame, columns: list[str], p: float) -> Column:
-    """A struct-valued scalar subquery: each column's exact quantile p (NULL if no values)."""
-    per_column = exact_quantiles(df, columns, [p])
-    row = per_column.groupBy().pivot("column_name", columns).agg(F.first("value"))
-    return row.select(F.struct(*[F.col(c).cast("double").alias(c) for c in columns])).scalar()
+    """Each column's exact quantile p as a struct of literals (NULL if no values)."""
+    found = exact_quantile_values(df, columns, [p])
+    return F.struct(*[F.lit(found.get((c, p))).cast("double").alias(c) for c in columns])

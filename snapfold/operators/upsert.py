@@ -63,18 +63,22 @@ def upsert_by_key(
             F.max_by(F.struct(*updated), arrival).alias("_last"),
         )
     )
-    stored = target.withColumn("_stored", F.lit(True))
-    joined = stored.join(per_key, on=key, how="full_outer")
-    is_stored = F.col("_stored").isNotNull()
+    # Stored rows: a left join, so adaptive execution can split a stored key
+    # that holds many rows (full outer joins cannot be split).
     in_batch = F.col("_last").isNotNull()
-
-    def pick(c: str) -> F.Column:
-        if c == key:
-            return F.col(key)
-        if c in kept:
-            return F.when(is_stored, F.col(c)).otherwise(F.col("_first")[c])
-        return F.when(in_batch, F.col("_last")[c]).otherwise(F.col(c))
-
-    folded = joined.select(*[pick(c).alias(c) for c in columns])
+    stored = target.join(per_key.select(key, "_last"), on=key, how="left").select(
+        *[
+            F.col(c) if c == key or c in kept else F.when(in_batch, F.col("_last")[c]).otherwise(F.col(c)).alias(c)
+            for c in columns
+        ]
+    )
+    # New keys: batch keys absent from the stored ids (distinct, so a hot id is one row).
+    stored_keys = target.select(key).filter(F.col(key).isNotNull()).distinct()
+    inserted = per_key.join(stored_keys, on=key, how="left_anti").select(
+        *[
+            F.col(key) if c == key else (F.col("_first")[c] if c in kept else F.col("_last")[c]).alias(c)
+            for c in columns
+        ]
+    )
     appended = batch.filter(F.col(key).isNull()).select(*columns)
-    return folded.unionByName(appended)
+    return stored.unionByName(inserted).unionByName(appended)
