@@ -98,3 +98,79 @@ def test_top_scored_assets_are_the_enriched_top_ten(spark, data_dir):
     ranked = enriched.sort_values(["investment_score", "id"], ascending=[False, True], na_position="last")
     assert [r["id"] for r in top] == list(ranked["id"][:10])
     assert [r["investment_score"] for r in top] == list(ranked["investment_score"][:10])
+
+
+def _replay_upsert(stored_rows, records, run_ts):
+    """Apply records one at a time to a list of stored rows, as a row-by-row store would."""
+    table = [dict(r) for r in stored_rows]
+    index: dict[str, list[int]] = {}
+    for i, r in enumerate(table):
+        if r["id"] is not None:
+            index.setdefault(r["id"], []).append(i)
+    for rec in records:
+        row = dict(rec, ingested_at=run_ts)
+        if rec["id"] is None:
+            table.append(row)
+        elif rec["id"] in index:
+            for i in index[rec["id"]]:
+                keep = {c: table[i][c] for c in ("id", "symbol", "name")}
+                table[i] = {**row, **keep}
+        else:
+            index[rec["id"]] = [len(table)]
+            table.append(row)
+    return table
+
+
+def test_ingest_run_matches_row_by_row_replay(spark, data_dir):
+    from snapfold.plans import ingest as plan_ingest
+
+    tables = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    pages = con.sql(f"SELECT file_name, landed_at, body FROM read_parquet('{tables}/api_pages.parquet')").fetchall()
+    records = []
+    for file_name, landed_at, body in sorted(pages, key=lambda p: (p[1], p[0])):
+        for _, _, rec in ref.api_records(file_name, landed_at, body):
+            out = {}
+            for c in schemas.RAW_COLUMNS[:-1]:
+                src = "price_change_percentage_24h" if c == "price_change_pct_24h" else c
+                v = rec.get(src)
+                if c in ("id", "symbol", "name", "last_updated"):
+                    out[c] = v if v is None or isinstance(v, str) else str(v)
+                elif c == "market_cap_rank":
+                    num = _number(v)
+                    out[c] = int(num) if num is not None and num == int(num) else None
+                else:
+                    out[c] = _number(v)
+            records.append(out)
+    stored = [dict(zip(schemas.RAW_COLUMNS, r)) for r in con.sql(f"SELECT * FROM read_parquet('{tables}/coins.parquet')").fetchall()]
+    expected = _replay_upsert(stored, records, common.DEFAULT_RUN_TS)
+    got = plan_ingest.ingest_run(spark, tables).collect()
+
+    def key(r):
+        return repr(tuple(r[c] for c in schemas.RAW_COLUMNS))
+
+    assert sorted(map(key, got)) == sorted(map(key, expected))
+
+
+def _number(v):
+    if v is None or isinstance(v, bool):
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    return float(v) if isinstance(v, str) and ref.DECIMAL.match(v) else None
+
+
+def test_sentiment_lines_are_numbered_per_file(spark, data_dir):
+    from snapfold.plans import enrich as plan_enrich
+
+    tables = os.path.join(data_dir, "odd")
+    got = sorted((r["path"], r["line_no"], r["line"]) for r in plan_enrich.filter_data_lines(spark, tables).collect())
+    con = duckdb.connect()
+    expected = []
+    for path, body in con.sql(f"SELECT path, body FROM read_parquet('{tables}/lookup_files.parquet') WHERE kind = 'sentiment'").fetchall():
+        for i, line in enumerate(body.replace("\r\n", "\n").split("\n"), start=1):
+            s = line.strip()
+            if s and not s.startswith("#") and len(s.split("|")) == 4:
+                expected.append((path, i, s))
+    assert got == sorted(expected)
