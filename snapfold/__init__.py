@@ -3,7 +3,7 @@
 The package is organised the way the data moves:
 
 * ``snapfold.sources``   - scans of landed API pages, the stored table and
-  the six reference-file formats (JSON, CSV, XML, pipe text, XLSX, HTML);
+  the six lookup-file formats (JSON, CSV, XML, pipe text, XLSX, HTML);
 * ``snapfold.functions`` - column expressions (missing values, rounding,
   timestamp parsing, label formatting);
 * ``snapfold.operators`` - DataFrame -> DataFrame operators (upsert, dedupe,

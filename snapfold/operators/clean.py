@@ -3,7 +3,7 @@
 Each operator is one projection, filter or aggregate; ``clean_table``
 composes them in the job's fixed order. Column medians are computed as a
 scalar subquery over the deduplicated rows, so no cross join and no
-round trip through the driver is needed to fill gaps.
+round trip of rows through the Spark driver is needed to fill gaps.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ RISK_SCALE = 10.0
 
 @dataclass(frozen=True)
 class Lookup:
-    """One reference source: its name, parsed rows and the columns it adds."""
+    """One lookup source: its name, parsed rows and the columns it adds."""
 
     name: str
     rows: DataFrame

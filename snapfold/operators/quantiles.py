@@ -7,7 +7,7 @@ map-side), range-partitioned on (column, value) and checkpointed. A summary
 of one row per (partition, column), bounded by the partition count, locates
 the partition that holds each target rank; only the rows of those partitions
 are then ranked to pick the values. Only the summary and the picked values
-(a few per column) reach the driver.
+(a few per column) reach the Spark driver.
 
 Interpolation follows the usual rule: quantile p sits at 0-based position
 p*(n-1) of the sorted values, between the values at its floor and ceiling.

@@ -11,7 +11,7 @@ from snapfold.operators.enrich import Lookup
 # 06:00 UTC after the last fetch); a live run passes its own time.
 DEFAULT_RUN_TS = "2031-07-05T06:00:00.000000"
 
-# Parser of each reference-file kind.
+# Parser of each lookup-file kind.
 SCANNERS = {
     "categories": sources.scan_json,
     "risk": sources.scan_csv,
@@ -44,12 +44,12 @@ def lookup_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_lookup(files: DataFrame, kind: str) -> DataFrame:
-    """Parsed rows of one reference kind."""
+    """Parsed rows of one lookup kind."""
     return SCANNERS[kind](sources.files_of_kind(files, kind))
 
 
 def lookups(files: DataFrame) -> list[Lookup]:
-    """The six reference sources in join order."""
+    """The six lookup sources in join order."""
     return [
         Lookup(kind, scan_lookup(files, kind), schemas.lookup_columns(schema))
         for kind, schema in schemas.LOOKUP_ORDER

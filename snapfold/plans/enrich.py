@@ -1,4 +1,4 @@
-"""Reference-source and enrichment queries over a tables folder."""
+"""Lookup-source and enrichment queries over a tables folder."""
 
 from __future__ import annotations
 

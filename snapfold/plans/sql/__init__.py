@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Expected-result SQL for queries whose result plain SQL can state.
 
 Each ``<query>.sql`` file computes, over the tables registered as views
 under their own names, what the query of the same name returns. The tests

@@ -109,7 +109,7 @@ API_PAGES_SCHEMA = T.StructType(
     ]
 )
 
-# Raw reference files, one row per file; text in body, workbook bytes in payload.
+# Raw lookup files, one row per file; text in body, workbook bytes in payload.
 LOOKUP_FILES_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -195,7 +195,7 @@ LISTINGS_SCHEMA = T.StructType(
     ]
 )
 
-# The reference sources in join order: (kind, schema).
+# The lookup sources in join order: (kind, schema).
 LOOKUP_ORDER = [
     ("categories", CATEGORIES_SCHEMA),
     ("risk", RISK_SCHEMA),

@@ -1,4 +1,4 @@
-"""Scans: stored tables, landed API pages and the six reference formats."""
+"""Scans: stored tables, landed API pages and the six lookup formats."""
 
 from snapfold.sources.api_pages import scan_api_pages, validate_api_pages
 from snapfold.sources.lookups import (

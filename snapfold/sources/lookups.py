@@ -1,4 +1,4 @@
-"""Scans of the reference sources, one per file format.
+"""Scans of the lookup sources, one per file format.
 
 Each scan takes a DataFrame of landed files (one row per file, with ``path``
 and the file text in ``body``) and returns the parsed rows with the source's
@@ -58,7 +58,7 @@ HTML_ENTITIES = [
 
 
 def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
-    """The landed reference files of one kind (``categories``, ``risk``, ...)."""
+    """The landed lookup files of one kind (``categories``, ``risk``, ...)."""
     return files.filter(F.col("kind") == kind)
 
 

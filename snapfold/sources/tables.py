@@ -34,7 +34,7 @@ def read_api_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lookup_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reference files, one row per file."""
+    """Raw lookup files, one row per file."""
     return read_parquet(spark, path, schemas.LOOKUP_FILES_SCHEMA)
 
 

@@ -1,4 +1,4 @@
-"""Plain-Python readers of the landed formats, used as brute-force references.
+"""Plain-Python readers of the landed formats, used as brute-force checks.
 
 They parse each file on one machine with the standard library, which is
 fine for test-sized tables and independent of the Spark scans under test.

@@ -17,7 +17,7 @@ from snapfold.plans.jobs import enriched_plan
 from snapfold.operators import clean as C
 from snapfold.operators.upsert import stamp_batch, upsert_by_key
 from snapfold.streaming.incremental import incremental_ingest_tables
-from tests import reference_parsers as ref
+from tests import plain_parsers as ref
 
 
 def test_batch_reconcile_history_replays_files_in_order(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL equals it, on clean and on odd tables."""
+"""Every query that has expected-result SQL equals it, on clean and on odd tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from snapfold.plans import clean, enrich, ingest, keys
-from snapfold.plans import sql as reference_sql
+from snapfold.plans import sql as expected_sql
 from tests.support import assert_same_rows, duckdb_rows, spark_rows
 
 _MODULES = [ingest, clean, enrich, keys]
@@ -22,9 +22,9 @@ def _query(name: str):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+@pytest.mark.parametrize("name", expected_sql.names())
+def test_query_matches_expected_sql(spark, data_dir, folder, name):
     tables = os.path.join(data_dir, folder)
     actual = spark_rows(_query(name)(spark, tables))
-    expected = duckdb_rows(tables, reference_sql.load(name))
+    expected = duckdb_rows(tables, expected_sql.load(name))
     assert_same_rows(actual, expected)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from snapfold import sources
-from tests import reference_parsers as ref
+from tests import plain_parsers as ref
 from tests.support import assert_same_rows
 
 
