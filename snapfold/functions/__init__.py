@@ -1,6 +1,7 @@
 """Column expressions shared by the operators; all run JVM-side."""
 
 from snapfold.functions.columns import (
+    format_iso_fixed,
     format_iso_micros,
     format_report_time,
     is_missing,
@@ -15,6 +16,7 @@ from snapfold.functions.columns import (
 )
 
 __all__ = [
+    "format_iso_fixed",
     "format_iso_micros",
     "format_report_time",
     "is_missing",

@@ -89,6 +89,11 @@ def format_iso_micros(ts: Column | str) -> Column:
     return F.when(frac == "000000", whole).otherwise(F.concat(whole, F.lit("."), frac))
 
 
+def format_iso_fixed(ts: Column | str) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS.ffffff``, always with six fraction digits (session zone)."""
+    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+
+
 def format_report_time(ts: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, the fraction cut rather than rounded."""
     return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snapfold import schemas, storage
-from snapfold.functions import format_iso_micros
+from snapfold.functions import format_iso_fixed
 from snapfold.operators.upsert import upsert_by_key
 from snapfold.plans import common
 
@@ -51,7 +51,7 @@ def apply_batch(
     fresh = records.dropDuplicates(["batch_file", "position"]).join(
         applied.select("batch_file"), "batch_file", "left_anti"
     )
-    batch = common.landed_batch(fresh).withColumn("ingested_at", format_iso_micros("landed_at"))
+    batch = common.landed_batch(fresh).withColumn("ingested_at", format_iso_fixed("landed_at"))
     updated = upsert_by_key(current, batch).select(*schemas.RAW_COLUMNS)
     files = applied.unionByName(
         fresh.groupBy("batch_file").agg(F.min("landed_at").alias("landed_at"))

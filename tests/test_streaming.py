@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from snapfold import schemas, storage
-from snapfold.functions import format_iso_micros
+from snapfold.functions import format_iso_fixed
 from snapfold.operators.upsert import upsert_by_key
 from snapfold.plans.common import landed_batch
 from snapfold.streaming.incremental import apply_batch, run_incremental_ingest
@@ -19,7 +19,7 @@ _T0 = dt.datetime(2031, 3, 1, 12, 0, 0)
 
 
 def _records(batch_file, landed_minutes, recs):
-    landed = _T0 + dt.timedelta(minutes=landed_minutes, microseconds=250)
+    landed = _T0 + dt.timedelta(minutes=landed_minutes, microseconds=250 if landed_minutes else 0)
     out = []
     for pos, (key, name, price) in enumerate(recs):
         row = {f.name: None for f in schemas.SNAPSHOT_SCHEMA.fields}
@@ -67,13 +67,15 @@ def test_stream_with_restart_equals_batch_upsert(spark, scratch_dir):
         schemas.SNAPSHOT_SCHEMA,
     )
     expected = upsert_by_key(
-        initial, landed_batch(records).withColumn("ingested_at", format_iso_micros("landed_at"))
+        initial, landed_batch(records).withColumn("ingested_at", format_iso_fixed("landed_at"))
     )
     assert sorted(map(repr, final.collect())) == sorted(map(repr, expected.collect()))
     by_id = {r["id"]: r for r in final.collect() if r["id"]}
     assert (by_id["a"]["name"], by_id["a"]["current_price"]) == ("Stored A", 5.0)
     assert (by_id["c"]["name"], by_id["c"]["current_price"]) == ("Gamma", None)
     assert by_id["c"]["ingested_at"] == "2031-03-01T12:30:00.000250"
+    assert by_id["b"]["ingested_at"] == "2031-03-01T12:30:00.000250"
+    assert {r["ingested_at"] for r in final.collect() if r["id"] == "z"} == {None}
     assert final.filter(F.col("id").isNull()).count() == 2
 
 
