@@ -81,7 +81,8 @@ def run_ingest(
     """
     status = validate_api_pages(pages)
     warehouse.table("quarantine").write(status.filter(F.col("status") != "ok"))
-    batch = ingest_batch(pages, run_ts)
+    # Parse the page bodies once: the records feed the upsert and the audit.
+    batch = ingest_batch(pages, run_ts).checkpoint(eager=True)
     current = stored_table(warehouse, initial)
     updated = U.upsert_by_key(current, batch, order_by=["landed_at", "file_name", "position"])
     warehouse.coins.write(updated.select(*schemas.RAW_COLUMNS))
