@@ -115,9 +115,13 @@ def scan_with_fallback(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def enriched_plan(base: DataFrame, files: DataFrame) -> tuple[DataFrame, list[E.Lookup]]:
-    """The scored enrichment of ``base`` (lazy) and the lookups it used."""
+    """The scored enrichment of ``base`` and the lookups it used.
+
+    The joined rows are checkpointed before scoring: the score's maxima and
+    the scored rows then read them instead of parsing and joining twice.
+    """
     lookups = common.lookups(files)
-    joined = E.enrich_from_sources(base, lookups)
+    joined = E.enrich_from_sources(base, lookups).checkpoint(eager=True)
     return E.weighted_score(joined), lookups
 
 
