@@ -116,16 +116,28 @@ def csv_fields(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def csv_records(body: Column) -> Column:
+    """Split CSV text into records at line ends outside double quotes.
+
+    A record is a run of quoted segments (which may hold line breaks) and
+    other characters up to an unquoted LF or CRLF. Possessive quantifiers
+    keep a stray quote from causing backtracking.
+    """
+    record = r'((?:"(?:[^"]|"")*+"|[^"\r\n])*+)(?:\r?\n|$)'
+    return F.regexp_extract_all(body, F.lit(record), 1)
+
+
 def scan_csv(files: DataFrame, schema: T.StructType = schemas.RISK_SCHEMA) -> DataFrame:
     """Comma-separated text whose first line is a header: one row per data line.
 
-    Fields are mapped by header name, LF and CRLF line ends are accepted, the
-    empty field and the tokens in ``CSV_NULL_TOKENS`` read as NULL, and
-    numeric columns are cast to double (unparsable text gives NULL).
+    Fields are mapped by header name, LF and CRLF line ends are accepted (a
+    quoted field may span lines), the empty field and the tokens in
+    ``CSV_NULL_TOKENS`` read as NULL, and numeric columns are cast to double
+    (unparsable text gives NULL).
     """
     # Per-file arrays are computed once per file, before the explode; an
     # expression next to a generator would be evaluated once per output row.
-    per_file = files.select(_lines(F.col("body")).alias("lines")).select(
+    per_file = files.select(csv_records(F.col("body")).alias("lines")).select(
         csv_fields(F.element_at(F.col("lines"), 1)).alias("header"), "lines"
     )
     lines = per_file.select("header", F.posexplode("lines").alias("pos", "line")).filter(

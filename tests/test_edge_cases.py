@@ -258,3 +258,9 @@ def test_row_labels_pad_by_code_points_and_never_cut(spark):
     assert labels[0] == "#  1  Aurex                 $     48,000.00  [Top 10]"
     assert labels[1] == "#11316  𝔸 long name that exceeds twenty  $          0.13  [Top 100]"
     assert labels[2] == f"#  7  {'日本𝔸':<20}  $  1,234,567.01  [Top 10]"
+
+
+def test_csv_quoted_fields_may_span_lines(spark):
+    body = 'id,risk_score,volatility_30d,sharpe_ratio,beta\n"multi\nline id",1.5,,,\r\nb,2,,,\n'
+    rows = [tuple(r) for r in sources.scan_csv(_files(spark, "r.csv", body)).collect()]
+    assert rows == [("multi\nline id", 1.5, None, None, None), ("b", 2.0, None, None, None)]
