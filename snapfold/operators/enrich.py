@@ -71,7 +71,7 @@ def _normalised(c: Column, maximum: Column) -> Column:
     return F.when(maximum != 0, F.coalesce(c, F.lit(0)).cast("double") / maximum.cast("double"))
 
 
-def max_normalize(df: DataFrame, columns: list[str] | None = None, suffix_of=None) -> DataFrame:
+def max_normalize(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """id and each column divided by its maximum over ``df``.
 
     Output names: commits_norm and partnerships_norm for the score inputs.

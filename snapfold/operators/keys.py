@@ -133,9 +133,8 @@ def batch_reconcile_history(
 
     first_file = F.struct(F.col(arrival), F.col(batch))
     keyed = file_keys.join(files, batch).select(key, first_file.alias("_first"), F.lit(False).alias("_stored"))
-    stored = target.select(key).distinct().select(
-        key, F.lit(None).alias("_first").cast(keyed.schema["_first"].dataType), F.lit(True).alias("_stored")
-    )
+    no_file = F.lit(None).cast(keyed.schema["_first"].dataType)
+    stored = target.select(key).distinct().select(key, no_file.alias("_first"), F.lit(True).alias("_stored"))
     per_key = keyed.unionByName(stored).groupBy(key).agg(
         F.bool_or("_stored").alias("_stored"), F.min("_first").alias("_first")
     )
