@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import numpy as np
+import pytest
 import pandas as pd
 
 from snapfold import schemas
@@ -40,9 +41,11 @@ def test_batch_reconcile_history_replays_files_in_order(spark, data_dir):
     assert len(got) == len(files)
 
 
-def test_enrichment_and_score_match_pandas(spark, data_dir):
+@pytest.mark.parametrize("base_kind", ["cleaned", "raw"])
+def test_enrichment_and_score_match_pandas(spark, data_dir, base_kind):
     tables = os.path.join(data_dir, "odd")
-    cleaned = C.clean_table(common.coins(spark, tables))
+    coins = common.coins(spark, tables)
+    cleaned = C.clean_table(coins) if base_kind == "cleaned" else coins
     base = cleaned.toPandas()
     scored, _ = enriched_plan(cleaned, common.lookup_files(spark, tables))
     got = scored.toPandas()
