@@ -20,7 +20,7 @@ from snapfold.operators import enrich as E
 from snapfold.operators import rank as R
 from snapfold.operators import upsert as U
 from snapfold.plans import common
-from snapfold.sources import scan_api_pages, validate_api_pages
+from snapfold.sources.api_pages import parse_api_pages, records_of, scan_api_pages
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -61,13 +61,16 @@ def stored_table(warehouse: Warehouse, initial: DataFrame) -> DataFrame:
     return initial
 
 
-def ingest_batch(pages: DataFrame, run_ts: str) -> DataFrame:
-    """Records of the valid pages as an upsert batch, stamped with ``run_ts``."""
-    records = scan_api_pages(pages)
+def _as_batch(records: DataFrame, run_ts: str) -> DataFrame:
     batch = common.landed_batch(records, extra=["landed_at", "file_name", "position"])
     return U.stamp_batch(batch, run_ts)
 
 
+def ingest_batch(pages: DataFrame, run_ts: str) -> DataFrame:
+    """Records of the valid pages as an upsert batch, stamped with ``run_ts``."""
+    return _as_batch(scan_api_pages(pages), run_ts)
+
+
 def run_ingest(
     warehouse: Warehouse,
     pages: DataFrame,
@@ -79,10 +82,11 @@ def run_ingest(
     Pages that are not JSON arrays of objects load nothing; they are listed
     in the ``quarantine`` table and counted in the audit.
     """
-    status = validate_api_pages(pages)
+    # Parse the page bodies once: status, quarantine, upsert and audit all read it.
+    parsed = parse_api_pages(pages).checkpoint(eager=True)
+    status = parsed.drop("parsed")
     warehouse.table("quarantine").write(status.filter(F.col("status") != "ok"))
-    # Parse the page bodies once: the records feed the upsert and the audit.
-    batch = ingest_batch(pages, run_ts).checkpoint(eager=True)
+    batch = _as_batch(records_of(parsed), run_ts)
     current = stored_table(warehouse, initial)
     updated = U.upsert_by_key(current, batch, order_by=["landed_at", "file_name", "position"])
     warehouse.coins.write(updated.select(*schemas.RAW_COLUMNS))

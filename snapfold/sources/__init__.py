@@ -1,6 +1,11 @@
 """Scans: stored tables, landed API pages and the six lookup formats."""
 
-from snapfold.sources.api_pages import scan_api_pages, validate_api_pages
+from snapfold.sources.api_pages import (
+    parse_api_pages,
+    records_of,
+    scan_api_pages,
+    validate_api_pages,
+)
 from snapfold.sources.lookups import (
     coerce_numeric,
     files_of_kind,
@@ -29,6 +34,7 @@ __all__ = [
     "coerce_numeric",
     "files_of_kind",
     "filter_data_lines",
+    "parse_api_pages",
     "parse_numeric_strict",
     "read_api_pages",
     "read_landed_binary",
@@ -36,6 +42,7 @@ __all__ = [
     "read_lookup_files",
     "read_parquet",
     "read_snapshots",
+    "records_of",
     "scan_api_pages",
     "scan_csv",
     "scan_delimited_text",

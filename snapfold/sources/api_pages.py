@@ -38,17 +38,33 @@ def _parsed_records(body: Column) -> Column:
     return F.when(trimmed.startswith("["), F.from_json(trimmed, _TEXT_RECORD))
 
 
-def scan_api_pages(pages: DataFrame) -> DataFrame:
-    """One row per array element of every valid page.
+def parse_api_pages(pages: DataFrame) -> DataFrame:
+    """Parse every landed page once: status, record count, error code and records.
 
-    Output: file_name, landed_at, position (0-based), then the 15 payload
-    fields with their declared types. Error objects, invalid or truncated
-    JSON give no rows; missing fields and JSON nulls read as NULL.
+    Output: file_name, landed_at, status ('ok' / 'error' / 'invalid'),
+    records, error_code and ``parsed`` (the array of text records, NULL
+    unless the page is ok). ``validate_api_pages`` and ``scan_api_pages`` are
+    projections of this, so a job that needs both parses each body once.
     """
-    exploded = pages.select(
+    trimmed = strip_edges(F.col("body"))
+    parsed = _parsed_records(F.col("body"))
+    with_parse = pages.select("file_name", "landed_at", trimmed.alias("_body"), parsed.alias("parsed"))
+    is_object = F.col("_body").startswith("{") & F.json_object_keys("_body").isNotNull()
+    ok = F.col("parsed").isNotNull()
+    return with_parse.select(
         "file_name",
         "landed_at",
-        F.posexplode(_parsed_records(F.col("body"))).alias("position", "rec"),
+        F.when(ok, F.lit("ok")).when(is_object, F.lit("error")).otherwise(F.lit("invalid")).alias("status"),
+        F.when(ok, F.size("parsed")).otherwise(F.lit(0)).cast("int").alias("records"),
+        F.when(is_object, F.get_json_object("_body", "$.status.error_code").try_cast("int")).alias("error_code"),
+        "parsed",
+    )
+
+
+def records_of(parsed_pages: DataFrame) -> DataFrame:
+    """One row per record of the ok pages of ``parse_api_pages`` output, typed."""
+    exploded = parsed_pages.select(
+        "file_name", "landed_at", F.posexplode("parsed").alias("position", "rec")
     )
     fields = [
         _typed(F.col("rec")[f.name], f.dataType).alias(f.name)
@@ -59,6 +75,16 @@ def scan_api_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def scan_api_pages(pages: DataFrame) -> DataFrame:
+    """One row per array element of every valid page.
+
+    Output: file_name, landed_at, position (0-based), then the 15 payload
+    fields with their declared types. Error objects, invalid or truncated
+    JSON give no rows; missing fields and JSON nulls read as NULL.
+    """
+    return records_of(parse_api_pages(pages))
+
+
 def validate_api_pages(pages: DataFrame) -> DataFrame:
     """Classify every landed page as ``ok``, ``error`` or ``invalid``.
 
@@ -67,21 +93,4 @@ def validate_api_pages(pages: DataFrame) -> DataFrame:
     ``invalid``: anything else. ``records`` is the array length for ``ok``
     pages, else 0; ``error_code`` is the integer at ``status.error_code``.
     """
-    trimmed = strip_edges(F.col("body"))
-    parsed = _parsed_records(F.col("body"))
-    is_object = trimmed.startswith("{") & F.json_object_keys(trimmed).isNotNull()
-    status = (
-        F.when(parsed.isNotNull(), F.lit("ok"))
-        .when(is_object, F.lit("error"))
-        .otherwise(F.lit("invalid"))
-    )
-    error_code = F.when(
-        is_object, F.get_json_object(trimmed, "$.status.error_code").try_cast("int")
-    )
-    return pages.select(
-        "file_name",
-        "landed_at",
-        status.alias("status"),
-        F.when(parsed.isNotNull(), F.size(parsed)).otherwise(F.lit(0)).cast("int").alias("records"),
-        error_code.alias("error_code"),
-    )
+    return parse_api_pages(pages).drop("parsed")
