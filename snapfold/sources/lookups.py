@@ -306,8 +306,17 @@ def html_first_table_rows(files: DataFrame) -> DataFrame:
     """
     body = F.regexp_replace(F.col("body"), _XML_COMMENT, "")
     table = F.regexp_extract(body, r"(?is)<table\b[^>]*>(.*?)</table\s*>", 1)
-    rows = F.regexp_extract_all(table, F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
-    per_page = files.select("path", rows.alias("rows"))
+    # Flat tables only: a nested table or a spanning cell is rejected rather
+    # than read wrongly.
+    unsupported = table.rlike(r"(?is)<table\b|<t[dh]\b[^>]*\b(rowspan|colspan)\s*=")
+    checked = files.select("path", table.alias("table")).filter(
+        F.when(
+            unsupported,
+            F.raise_error(F.concat(F.lit("nested table or spanning cell in "), F.col("path"))),
+        ).otherwise(F.lit(True))
+    )
+    rows = F.regexp_extract_all(F.col("table"), F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
+    per_page = checked.select("path", rows.alias("rows"))
     # Header and body rows are computed once per page, before the explode;
     # an expression next to a generator would run once per output row.
     header_row = F.get(F.filter("rows", lambda r: r.rlike(r"(?i)<th\b")), 0)

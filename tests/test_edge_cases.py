@@ -264,3 +264,11 @@ def test_csv_quoted_fields_may_span_lines(spark):
     body = 'id,risk_score,volatility_30d,sharpe_ratio,beta\n"multi\nline id",1.5,,,\r\nb,2,,,\n'
     rows = [tuple(r) for r in sources.scan_csv(_files(spark, "r.csv", body)).collect()]
     assert rows == [("multi\nline id", 1.5, None, None, None), ("b", 2.0, None, None, None)]
+
+
+def test_html_rejects_nested_tables_and_spans(spark):
+    nested = "<table><tr><th>id</th></tr><tr><td><table><tr><td>x</td></tr></table></td></tr></table>"
+    spans = '<table><tr><th>id</th></tr><tr><td colspan="2">x</td></tr></table>'
+    for body in (nested, spans):
+        with pytest.raises(Exception):
+            sources.scan_html_table(_files(spark, "l.html", body)).collect()
