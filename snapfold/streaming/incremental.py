@@ -24,6 +24,7 @@ from snapfold import schemas, storage
 from snapfold.functions import format_iso_fixed
 from snapfold.operators.upsert import upsert_by_key
 from snapfold.plans import common
+from snapfold.sources.api_pages import parse_api_pages, records_of
 
 _FILES_SCHEMA = T.StructType(
     [T.StructField("batch_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
@@ -115,6 +116,44 @@ def run_incremental_ingest(
     return table.read(schemas.RAW_SCHEMA) if table.exists() else initial
 
 
+def start_page_stream(
+    spark: SparkSession,
+    landing: str,
+    table_root: str,
+    initial: DataFrame,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    glob: str = "*.json",
+) -> StreamingQuery:
+    """Stream raw landed API page files (JSON bodies) into the current-state table.
+
+    Each file is one row (``wholetext``); its modification time stands for
+    its arrival. Pages that are not JSON arrays of objects load nothing.
+    Records are folded exactly as for landed snapshot files.
+    """
+    common.use_utc(spark)
+    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    pages = reader.text(landing).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+    table = storage.VersionedTable(spark, table_root)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        records = records_of(parse_api_pages(batch)).withColumnRenamed("file_name", "batch_file")
+        apply_batch(table, initial, records, batch_id)
+
+    return (
+        pages.writeStream.foreachBatch(fold)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def incremental_ingest_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed records table of ``folder`` into its stored table.
 

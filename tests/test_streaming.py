@@ -89,3 +89,37 @@ def test_a_replayed_micro_batch_is_skipped(spark, scratch_dir):
     assert apply_batch(table, initial, recs, 0) is True
     assert apply_batch(table, initial, recs, 0) is False
     assert table.latest()["version"] == 1
+
+
+def test_page_stream_folds_landed_json_files(spark, scratch_dir):
+    import os
+
+    from snapfold.sources import read_landed_text, scan_api_pages
+    from snapfold.streaming.incremental import start_page_stream
+
+    landing = f"{scratch_dir}/pages"
+    os.makedirs(landing)
+    # Made-up API response bodies for the test.
+    bodies = {
+        "p1.json": '[{"id": "a", "name": "A", "current_price": 1.0}, {"id": "b", "name": "B", "current_price": "2.5"}]',
+        "p2.json": '{"status": {"error_code": 429}}',
+        "p3.json": ' [{"id": "a", "name": "A2", "current_price": 3.0}, {"id": null, "current_price": 4.0}] ',
+    }
+    for i, (name, body) in enumerate(bodies.items()):
+        path = f"{landing}/{name}"
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(body)
+        os.utime(path, (1_900_000_000 + i * 60, 1_900_000_000 + i * 60))
+    initial = raw_rows(spark, [{"id": "b", "name": "Stored B", "current_price": 0.5}])
+    query = start_page_stream(spark, landing, f"{scratch_dir}/t", initial, f"{scratch_dir}/cp", files_per_trigger=1)
+    query.awaitTermination()
+    table = storage.VersionedTable(spark, f"{scratch_dir}/t").read(schemas.RAW_SCHEMA)
+
+    records = scan_api_pages(read_landed_text(spark, f"{landing}/*.json")).withColumnRenamed("file_name", "batch_file")
+    expected = upsert_by_key(
+        initial, landed_batch(records).withColumn("ingested_at", format_iso_fixed("landed_at"))
+    )
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, expected.collect()))
+    by_id = {r["id"]: r for r in table.collect() if r["id"]}
+    assert (by_id["a"]["name"], by_id["a"]["current_price"]) == ("A", 3.0)
+    assert (by_id["b"]["name"], by_id["b"]["current_price"]) == ("Stored B", 2.5)
