@@ -59,7 +59,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Sessions without a SparkContext (Spark Connect) only have the setting.
+            folder = None
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
