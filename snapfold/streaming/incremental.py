@@ -30,14 +30,30 @@ _FILES_SCHEMA = T.StructType(
     [T.StructField("batch_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
 )
 
+# Landed pages that loaded nothing (error objects, invalid JSON), kept with each version.
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("records", T.IntegerType()),
+        T.StructField("error_code", T.IntegerType()),
+    ]
+)
+
 
 def apply_batch(
     table: storage.VersionedTable,
     initial: DataFrame,
     records: DataFrame,
     batch_id: int,
+    rejected: DataFrame | None = None,
 ) -> bool:
-    """Fold one micro-batch of landed records into ``table``; False when skipped."""
+    """Fold one micro-batch of landed records into ``table``; False when skipped.
+
+    ``rejected`` pages of the batch are added to the quarantine list that is
+    committed with the same version, so they too are recorded exactly once.
+    """
     spark = table.spark
     last = table.latest()
     if last is not None and last["batch_id"] is not None and last["batch_id"] >= batch_id:
@@ -45,9 +61,13 @@ def apply_batch(
     if last is None:
         current = initial
         applied = spark.createDataFrame([], _FILES_SCHEMA)
+        quarantined = spark.createDataFrame([], QUARANTINE_SCHEMA)
     else:
         current = table.read(schemas.RAW_SCHEMA)
         applied = table.read(_FILES_SCHEMA, name="files")
+        quarantined = table.read(QUARANTINE_SCHEMA, name="quarantine")
+    if rejected is not None:
+        quarantined = quarantined.unionByName(rejected.select(*QUARANTINE_SCHEMA.fieldNames()))
 
     fresh = records.dropDuplicates(["batch_file", "position"]).join(
         applied.select("batch_file"), "batch_file", "left_anti"
@@ -57,7 +77,7 @@ def apply_batch(
     files = applied.unionByName(
         fresh.groupBy("batch_file").agg(F.min("landed_at").alias("landed_at"))
     )
-    table.write(updated, batch_id=batch_id, extras={"files": files})
+    table.write(updated, batch_id=batch_id, extras={"files": files, "quarantine": quarantined})
     return True
 
 
@@ -128,8 +148,9 @@ def start_page_stream(
     """Stream raw landed API page files (JSON bodies) into the current-state table.
 
     Each file is one row (``wholetext``); its modification time stands for
-    its arrival. Pages that are not JSON arrays of objects load nothing.
-    Records are folded exactly as for landed snapshot files.
+    its arrival. Pages that are not JSON arrays of objects load nothing and
+    are added to the version's ``quarantine`` list. Records are folded
+    exactly as for landed snapshot files.
     """
     common.use_utc(spark)
     reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob)
@@ -143,8 +164,10 @@ def start_page_stream(
     table = storage.VersionedTable(spark, table_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        records = records_of(parse_api_pages(batch)).withColumnRenamed("file_name", "batch_file")
-        apply_batch(table, initial, records, batch_id)
+        parsed = parse_api_pages(batch)
+        records = records_of(parsed).withColumnRenamed("file_name", "batch_file")
+        rejected = parsed.filter(F.col("status") != "ok").drop("parsed")
+        apply_batch(table, initial, records, batch_id, rejected)
 
     return (
         pages.writeStream.foreachBatch(fold)

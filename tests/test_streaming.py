@@ -123,3 +123,12 @@ def test_page_stream_folds_landed_json_files(spark, scratch_dir):
     by_id = {r["id"]: r for r in table.collect() if r["id"]}
     assert (by_id["a"]["name"], by_id["a"]["current_price"]) == ("A", 3.0)
     assert (by_id["b"]["name"], by_id["b"]["current_price"]) == ("Stored B", 2.5)
+    from snapfold.streaming.incremental import QUARANTINE_SCHEMA
+
+    quarantine = storage.VersionedTable(spark, f"{scratch_dir}/t").read(
+        QUARANTINE_SCHEMA, name="quarantine"
+    )
+    rejected = [
+        (r["file_name"].rsplit("/", 1)[-1], r["status"], r["error_code"]) for r in quarantine.collect()
+    ]
+    assert rejected == [("p2.json", "error", 429)]
