@@ -6,6 +6,11 @@ numbers (or sums) its own rows, the per-partition totals (one row per
 partition, so bounded by the partition count) are turned into offsets and
 broadcast back. The partitioned rows are checkpointed to the shared folder
 first, so both uses read the very same partition assignment.
+
+Row numbers need no second shuffle: once each range partition is sorted,
+``monotonically_increasing_id`` (partition index in the upper bits, row
+index within the partition in the lower 33) already holds the local
+position. Running sums of a column use a window per partition instead.
 """
 
 from __future__ import annotations
@@ -43,7 +48,15 @@ def running_total(
         )
         .checkpoint(eager=True)
     )
-    per_part = ranged.groupBy("_part").agg(F.sum(value).alias("_part_total"))
+    return _add_offsets(ranged, ranged.groupBy("_part").agg(F.sum(value).alias("_part_total")), out)
+
+
+def _add_offsets(ranged: DataFrame, per_part: DataFrame, out: str) -> DataFrame:
+    """``out`` = local value + the totals of all earlier partitions.
+
+    ``per_part`` has one row per range partition, so its window and the
+    broadcast of the offsets are bounded by the partition count.
+    """
     offsets = per_part.select(
         "_part",
         F.coalesce(
@@ -62,5 +75,14 @@ def running_total(
 
 def global_row_number(df: DataFrame, order: list[Column | str], out: str = "ord") -> DataFrame:
     """Add ``out``: 1-based position of each row in ``order``, over all rows."""
-    counted = running_total(df.withColumn("_one", F.lit(1).cast("bigint")), order, "_one", out)
-    return counted.drop("_one")
+    order_cols = _order_columns(order)
+    part = F.spark_partition_id().cast("bigint")
+    ranged = (
+        df.repartitionByRange(*order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part, 33) + 1)
+        .checkpoint(eager=True)
+    )
+    per_part = ranged.groupBy("_part").agg(F.max("_local").alias("_part_total"))
+    return _add_offsets(ranged, per_part, out)

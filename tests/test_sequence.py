@@ -23,3 +23,13 @@ def test_running_total_matches_cumulative_sum(spark):
     for k, v in rows:
         acc += v
         assert got[k] == acc
+
+
+def test_row_numbers_with_nulls_and_repeated_keys(spark):
+    rows = [(None if i % 13 == 0 else i % 17, i % 4) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, v int").repartition(6)
+    order = [F.col("k").asc_nulls_first(), F.col("v").asc()]
+    got = sorted((r["ord"], r["k"], r["v"]) for r in global_row_number(df, order).collect())
+    assert [o for o, _, _ in got] == list(range(1, 3001))
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert [(k, v) for _, k, v in got] == expected
