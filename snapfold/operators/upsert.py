@@ -2,9 +2,12 @@
 
 The stored table has one row per asset id (repeats and null ids tolerated).
 An upsert is set-based: the batch is reduced to one row per id with
-``min_by``/``max_by`` over the arrival order, then matched to the stored
-rows with one full outer join. Both aggregates combine map-side, so an id
-that holds a large share of the batch is reduced before the shuffle.
+``min_by``/``max_by`` over the arrival order. Stored rows take their
+updates through a left join; ids new to the table are found with a left
+anti join against the distinct stored ids (an id-only scan). Both
+aggregates combine map-side, so an id that holds a large share of the
+batch is reduced before the shuffle, and adaptive execution can split a
+stored id that holds many rows, which a full outer join would not allow.
 """
 
 from __future__ import annotations
