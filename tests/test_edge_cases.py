@@ -150,6 +150,51 @@ def test_repeated_lookup_ids_multiply_rows(spark):
     assert joined.filter(F.col("risk_score").isNotNull()).count() == 2
 
 
+def _plain_left_join(base_rows, lookups):
+    """Left joins in order, row by row: NULL ids never match."""
+    out = [tuple(r) for r in base_rows]
+    for rows in lookups:
+        width = len(rows[0]) - 1
+        joined = []
+        for r in out:
+            hits = [lk[1:] for lk in rows if r[0] is not None and lk[0] == r[0]]
+            joined += [r + h for h in hits] if hits else [r + (None,) * width]
+        out = joined
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("hot_first", [False, True])
+def test_lookup_joins_with_a_hot_id_match_plain_left_joins(spark, hot_first):
+    """A hot lookup id, with skew handling on and tiny partitions, still gives exact left joins."""
+    base_rows = [(f"k{i}", i) for i in range(40)] + [("k0", 99), (None, 7), (None, 8)]
+    base = spark.createDataFrame(base_rows, "id string, n int").repartition(4)
+    # One id holds a third of the first lookup's rows; ids without rows and NULL ids on both sides.
+    risk_rows = [("k0", float(j)) for j in range(1500)] + [(f"k{i}", i / 2) for i in range(1, 3000)]
+    risk_rows += [(None, -1.0)]
+    tags = [(f"k{i}", f"t{i}", i) for i in range(0, 40, 3)] + [("k3", "again", 0), ("zz", "none", 1)]
+    risk = E.Lookup("risk", spark.createDataFrame(risk_rows, "id string, risk_score double"), ["risk_score"])
+    tag = E.Lookup("tags", spark.createDataFrame(tags, "id string, tag string, w int"), ["tag", "w", "absent"])
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    lookups = [risk, tag] if hot_first else [tag, risk]
+    saved = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        joined = E.enrich_from_sources(base, lookups)
+        added = ["risk_score", "tag", "w"] if hot_first else ["tag", "w", "risk_score"]
+        assert joined.columns == ["id", "n", *added]
+        got = sorted((tuple(r) for r in joined.collect()), key=repr)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert got == _plain_left_join(base_rows, [risk_rows, tags] if hot_first else [tags, risk_rows])
+
+
 def test_coverage_counts_first_column_non_null(spark):
     base = spark.createDataFrame([("a",), ("b",)], "id string")
     lookup = spark.createDataFrame([("a", None, 1.0), ("b", 2.0, 1.0), ("z", 5.0, 1.0)], "id string, risk_score double, beta double")
