@@ -18,7 +18,7 @@ from snapfold.llm.text import training_rows
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are more likely clean than toxic."""
-    model = toxicity.fit_toxicity(queries.labelled(docs, queries.table(spark, folder, "labels"), "toxic"))
+    model = toxicity.fit_toxicity(docs, queries.table(spark, folder, "labels"))
     return docs.withColumn("_found", toxicity.toxicity(model, F.col("text"))).where("_found.toxic < 0.5").drop("_found")
 
 

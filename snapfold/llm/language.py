@@ -151,9 +151,9 @@ def fit_language(rows: DataFrame, per_language: int = 1200, text: str = "text",
 
     Rows without text or language and texts over ``max_chars`` are not learned from.
     """
-    usable = rows.where(F.length(text).between(1, max_chars))
-    sample, _ = labelled_sample(usable, lang, per_language)
-    got = sorted((r["doc_id"], r[lang], r[text]) for r in sample.select("doc_id", lang, text).collect())
+    sample, _ = labelled_sample(rows, lang, per_language)
+    usable = sample.where(F.length(text).between(1, max_chars))
+    got = sorted((r["doc_id"], r[lang], r[text]) for r in usable.select("doc_id", lang, text).collect())
     return fit([t.encode() for _, _, t in got], [v for _, v, _ in got])
 
 

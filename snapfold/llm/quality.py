@@ -14,11 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.llm.text import as_bytes, blocks, hashed_words, labelled_sample
+from snapfold.llm.text import as_bytes, blocks, hashed_words, labelled_texts
 
 BUCKET_BITS = 17
-# Texts beyond this length are scored but not learned from, which bounds the sample's memory.
-MAX_TRAINING_CHARS = 100_000
 
 
 def buckets(data: bytes):
@@ -98,17 +96,15 @@ def score_texts(model: np.ndarray, texts: list[bytes | None]) -> np.ndarray:
     return out
 
 
-def fit_quality(rows: DataFrame, per_class: int = 2500, text: str = "text", label: str = "label") -> np.ndarray:
-    """Model from labelled rows (doc_id, text, label 0 or 1), about ``per_class`` of each.
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 2500) -> np.ndarray:
+    """Model from about ``per_class`` training documents of either label (1 is good).
 
     Without rows of both labels the model gives the prior of the one it saw
     (one half if it saw none).
     """
-    short = rows.where(F.length(text) <= MAX_TRAINING_CHARS)
-    sample, counts = labelled_sample(short.withColumn(label, F.col(label).cast("int")), label, per_class)
-    got = sorted((r["doc_id"], r[label], r[text]) for r in sample.select("doc_id", label, text).collect())
+    texts, known, counts = labelled_texts(docs, labels, label, per_class)
     prior = np.array([counts.get(0, 0) + 1.0, counts.get(1, 0) + 1.0])
-    return fit([t.encode() for _, _, t in got], np.array([y for _, y, _ in got], int), prior / prior.sum())
+    return fit(texts, np.array(known, int), prior / prior.sum())
 
 
 def quality_score(model: np.ndarray, text: Column) -> Column:

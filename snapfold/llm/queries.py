@@ -23,16 +23,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Training rows (doc_id, text, label): the labelled two thirds that models may learn from."""
-    known = labels.where(F.col(label).isNotNull() & training_rows(labels)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    return docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(known, "doc_id")
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that are not held out."""
     docs = table(spark, folder, "documents")
-    model = quality.fit_quality(labelled(docs, table(spark, folder, "labels"), "quality"))
+    model = quality.fit_quality(docs, table(spark, folder, "labels"))
     scored = docs.select("doc_id", (~training_rows(docs)).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -40,7 +34,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document: probability, expected severity (0 to 2) and verdict."""
     docs = table(spark, folder, "documents")
-    model = toxicity.fit_toxicity(labelled(docs, table(spark, folder, "labels"), "toxic"))
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels"))
     scored = docs.select("doc_id", (~training_rows(docs)).alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("found"))
     return scored.select("doc_id", "held_out", "found.severity", F.col("found.toxic").alias("score"), (F.col("found.toxic") >= 0.5).cast("int").alias("predicted"))
 

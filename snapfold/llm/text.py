@@ -148,3 +148,20 @@ def labelled_sample(rows: DataFrame, label: str, per_class: int, key: str = "doc
         share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, per_class / n))).otherwise(share)
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     return rows.where(F.col(label).isNotNull() & (draw < share)), counts
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = 100_000) -> tuple[list[bytes], list[int], dict]:
+    """Texts and labels to learn from, and how many training rows have each label.
+
+    ``docs`` has doc_id and text, ``labels`` has doc_id and ``label`` (0 or 1).
+    Labels are sampled before they meet the texts. The sample is at most about
+    two times ``per_class`` ids, so it is broadcast and no text is shuffled.
+    Texts over ``max_chars`` are not learned from, which bounds the driver's
+    memory.
+    """
+    known = labels.where(training_rows(labels)).select("doc_id", F.col(label).cast("int").alias("_label")).where("_label in (0, 1)")
+    sample, counts = labelled_sample(known, "_label", per_class)
+    short = docs.select("doc_id", "text").where(F.length("text") <= max_chars)
+    rows = short.join(F.broadcast(sample.groupBy("doc_id").agg(F.max("_label").alias("_label"))), "doc_id").collect()
+    rows = sorted((r["doc_id"], r["_label"], r["text"]) for r in rows)
+    return [t.encode() for _, _, t in rows], [y for _, y, _ in rows], counts

@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfold.llm.text import HashIndex, as_bytes, hashed_words, labelled_sample
+from snapfold.llm.text import HashIndex, as_bytes, hashed_words, labelled_texts
 
 PREFIXES = (5, 7, 9)
-MAX_TRAINING_CHARS = 100_000
 
 
 def features(data: bytes) -> np.ndarray:
@@ -115,15 +114,13 @@ def fit(texts: list[bytes], grades: np.ndarray, flags_only: bool = False) -> Mod
     return Model(index, *fit_ordinal(x, grades))
 
 
-def fit_toxicity(rows: DataFrame, per_class: int = 2500, text: str = "text", label: str = "label") -> Model:
-    """Model from labelled rows (doc_id, text, label 0 or 1), about ``per_class`` of each.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 2500) -> Model:
+    """Model from about ``per_class`` training documents of either label (1 is toxic).
 
     Without a flagged row every text is clean, without a clean one none is.
     """
-    short = rows.where(F.length(text) <= MAX_TRAINING_CHARS)
-    sample, _ = labelled_sample(short.withColumn(label, F.col(label).cast("int")), label, per_class)
-    got = sorted((r["doc_id"], r[label], r[text]) for r in sample.select("doc_id", label, text).collect())
-    return fit([t.encode() for _, _, t in got], np.array([y for _, y, _ in got], int), flags_only=True)
+    texts, known, _ = labelled_texts(docs, labels, label, per_class)
+    return fit(texts, np.array(known, int), flags_only=True)
 
 
 def toxicity(model: Model, text: Column) -> Column:
