@@ -14,6 +14,7 @@ end token.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,7 +48,7 @@ def slot_of(number: Column, size: int, key: int) -> Column:
 
 
 def records(docs: DataFrame, tokenizer: str, record: int = 2048, end_id: int = 0, text: str = "text") -> DataFrame:
-    """Token records: ids (2 x (record - 1) bytes), tokens (before padding).
+    """Token records: packed (zstd of record - 1 ids), tokens (before padding), ids_crc32.
 
     The texts of a task follow each other, each closed by ``end_id``, and are
     cut every record - 1 tokens. The last record of a task is filled up with
@@ -55,9 +56,17 @@ def records(docs: DataFrame, tokenizer: str, record: int = 2048, end_id: int = 0
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
         encoder = worker_cache(f"encoder {hash(tokenizer)}", lambda: WordEncoder(tokenizer))
+        compress = zstandard.ZstdCompressor(level=3).compress
         size, end = 2 * (record - 1), np.array([end_id], "<u2").tobytes()
         rest = b""
+
+        def rows(ids: list[bytes], tokens: list[int]) -> pa.RecordBatch:
+            columns = [pa.array([compress(x) for x in ids], pa.binary()), pa.array(tokens, pa.int32()), pa.array([zlib.crc32(x) for x in ids], pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["packed", "tokens", "ids_crc32"])
+
         for whole in batches:
             for batch in (whole.slice(i, 200) for i in range(0, whole.num_rows, 200)):
                 parts = [rest]
@@ -67,17 +76,15 @@ def records(docs: DataFrame, tokenizer: str, record: int = 2048, end_id: int = 0
                 full = len(data) // size
                 rest = data[full * size :]
                 if full:
-                    ids = [data[i * size : (i + 1) * size] for i in range(full)]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array([record - 1] * full, pa.int32())], ["ids", "tokens"])
+                    yield rows([data[i * size : (i + 1) * size] for i in range(full)], [record - 1] * full)
         if rest:
-            padded = rest + end * ((size - len(rest)) // 2)
-            yield pa.RecordBatch.from_arrays([pa.array([padded], pa.binary()), pa.array([len(rest) // 2], pa.int32())], ["ids", "tokens"])
+            yield rows([rest + end * ((size - len(rest)) // 2)], [len(rest) // 2])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(cut, "ids binary, tokens int")
+    return docs.select(F.col(text).alias("text")).mapInArrow(cut, "packed binary, tokens int, ids_crc32 long")
 
 
 def write_shards(found: DataFrame, folder: str, key: int = 1, record: int = 2048, per_shard: int = 16384) -> DataFrame:
-    """Write records (ids, tokens) as shards under ``folder``; returns where each record went.
+    """Write records as shards under ``folder``; returns where each record went.
 
     Result: number (in document order), slot, shard, offset (bytes from the
     shard's start), tokens and ids_crc32. The records are kept in the
@@ -94,15 +101,22 @@ def write_shards(found: DataFrame, folder: str, key: int = 1, record: int = 2048
         ids = batches.to_numpy(zero_copy_only=False)
         return pa.array(np.array([first[p] for p in (ids >> 33).tolist()], np.int64) + (ids & ((1 << 33) - 1)))
 
-    placed = stored.select("ids", "tokens", F.arrow_udf(to_number, "long")("_id").alias("number"))
+    placed = stored.select("packed", "tokens", "ids_crc32", F.arrow_udf(to_number, "long")("_id").alias("number"))
     placed = placed.withColumn("slot", slot_of(F.col("number"), max(size, 1), key))
+    def unpack(packed: pa.Array) -> pa.Array:
+        import zstandard
+
+        expand = zstandard.ZstdDecompressor().decompress
+        return pa.array([expand(x) for x in packed.to_pylist()], pa.binary())
+
+    unpacked = F.arrow_udf(unpack, "binary")
     shards = max(1, -(-size // per_shard))
     # The line separator of the text writer supplies each record's last id, which is zero.
     (
-        placed.select("slot", "ids")
+        placed.select("slot", "packed")
         .repartitionById(shards, (F.col("slot") / per_shard).cast("int"))
         .sortWithinPartitions("slot")
-        .select(F.col("ids").cast("string").alias("value"))
+        .select(unpacked("packed").cast("string").alias("value"))
         .write.option("lineSep", "\x00\x00")
         .text(folder)
     )
@@ -112,5 +126,5 @@ def write_shards(found: DataFrame, folder: str, key: int = 1, record: int = 2048
         (F.col("slot") / per_shard).cast("int").alias("shard"),
         ((F.col("slot") % per_shard) * (2 * record)).alias("offset"),
         "tokens",
-        F.crc32("ids").alias("ids_crc32"),
+        "ids_crc32",
     )
