@@ -116,25 +116,18 @@ def join_coverage(lookups: list[Lookup], enriched: DataFrame) -> DataFrame:
     A row counts as matched when the source's first column is non-null in
     it, so fan-out rows count each time.
     """
-    matched = enriched.agg(
-        *[F.count(F.col(lk.first_column)).alias(lk.name) for lk in lookups]
-    )
-    frames = []
-    for lk in lookups:
-        source_rows = lk.rows.agg(F.count(F.lit(1))).scalar()
-        present = [c for c in lk.columns if c in enriched.columns]
-        frames.append(
-            matched.select(
-                F.lit(lk.name).alias("source"),
-                source_rows.alias("source_rows"),
-                F.col(lk.name).cast("bigint").alias("matched"),
-                F.lit(len(present)).cast("int").alias("cols_added"),
-            )
+    matched = enriched.agg(*[F.count(F.col(lk.first_column)).alias(lk.name) for lk in lookups])
+    # One row of counts, turned into a row per source without planning the joins again.
+    rows = [
+        F.struct(
+            F.lit(lk.name).alias("source"),
+            lk.rows.agg(F.count(F.lit(1))).scalar().alias("source_rows"),
+            F.col(lk.name).cast("bigint").alias("matched"),
+            F.lit(len([c for c in lk.columns if c in enriched.columns])).cast("int").alias("cols_added"),
         )
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        for lk in lookups
+    ]
+    return matched.select(F.inline(F.array(*rows)))
 
 
 def text_or_null(c: Column) -> Column:

@@ -161,3 +161,19 @@ def batch_reconcile_history(
         (table_keys - F.col("batch_keys")).alias("only_in_table"),
         (table_keys == F.col("batch_keys")).alias("ok"),
     )
+
+
+def renamed_assets(table: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored rows whose symbol or name differs from the feed's last non-null one.
+
+    The upsert keeps both as first stored, so a rename shows only here.
+    Repeated stored rows each count; rows and records without an id do not.
+    """
+    arrival = F.struct(*schemas.ARRIVAL_ORDER)
+
+    def last(column: str):
+        return F.max_by(column, F.when(F.col(column).isNotNull(), arrival)).alias(f"feed_{column}")
+
+    feed = records.where("id is not null").groupBy("id").agg(last("symbol"), last("name"))
+    changed = [F.col(f"feed_{c}").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"feed_{c}")) for c in ("symbol", "name")]
+    return table.select("id", "symbol", "name").join(feed, "id").where(changed[0] | changed[1])

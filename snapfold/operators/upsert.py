@@ -65,6 +65,7 @@ def upsert_by_key(
             F.min_by(F.struct(*kept), arrival).alias("_first"),
             F.max_by(F.struct(*updated), arrival).alias("_last"),
         )
+        .checkpoint()  # both joins below read this instead of reducing the batch twice
     )
     # Stored rows: a left join, so adaptive execution can split a stored key
     # that holds many rows (full outer joins cannot be split).

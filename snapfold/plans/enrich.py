@@ -94,7 +94,8 @@ def weighted_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def max_normalize(spark: SparkSession, folder: str) -> DataFrame:
-    return E.max_normalize(enrich_from_sources(spark, folder))
+    joined = enrich_from_sources(spark, folder).select(schemas.KEY, E.COMMITS_INPUT[0], E.PARTNERSHIPS_INPUT[0])
+    return E.max_normalize(joined.checkpoint())  # read twice: for the maxima and for the rows
 
 
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from snapfold.plans import common
 from snapfold.plans.jobs import Warehouse, run_ingest
 from snapfold.sources import scan_api_pages as _scan_api_pages
 from snapfold.sources import validate_api_pages as _validate_api_pages
+from snapfold.sources.api_pages import rejected_pages
 
 
 def _stamped_snapshots(spark: SparkSession, folder: str, run_ts: str) -> DataFrame:
@@ -32,9 +33,24 @@ def scan_api_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_api_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Status (ok / error / invalid), record count and error code per landed page."""
+    """Status (ok / error / invalid), record count and error code per landed page.
+
+    Pages that are not ok are written to the warehouse's quarantine table.
+    """
+    common.use_utc(spark)
+    status = _validate_api_pages(common.api_pages(spark, folder)).checkpoint()
+    warehouse = Warehouse(spark, storage.new_run_folder(spark, "validate"))
+    warehouse.table("quarantine").write(status.filter(F.col("status") != "ok"))
+    return status
+
+
+def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed pages that ingest rejects, with reason and body, as written for inspection."""
     common.use_utc(spark)
-    return _validate_api_pages(common.api_pages(spark, folder))
+    quarantine = Warehouse(spark, storage.new_run_folder(spark, "quarantine")).table("quarantine")
+    rejected = rejected_pages(common.api_pages(spark, folder))
+    quarantine.write(rejected)
+    return quarantine.read(rejected.schema)
 
 
 def project_rename(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +98,18 @@ def ingest_audit(spark: SparkSession, folder: str, run_ts: str = common.DEFAULT_
 
 
 def sample_first_n(spark: SparkSession, folder: str) -> DataFrame:
-    """The first 20 stored rows by rank, as the ingest sample."""
+    """The first 20 stored rows by rank, also written as the ingest sample (CSV with header)."""
+    common.use_utc(spark)
+    sample = R.sample_first_n(common.coins(spark, folder)).checkpoint()
+    warehouse = Warehouse(spark, storage.new_run_folder(spark, "sample"))
+    storage.write_csv_export(warehouse.table("sample"), sample.drop("ord"))
+    return sample
+
+
+def renamed_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored assets whose symbol or name the feed has since changed."""
     common.use_utc(spark)
-    return R.sample_first_n(common.coins(spark, folder))
+    return K.renamed_assets(common.coins(spark, folder), common.snapshots(spark, folder))
 
 
 def ingest_top_ten(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,28 +32,46 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return F.coalesce(whole, integral).cast(data_type)
 
 
-def _parsed_records(body: Column) -> Column:
-    """The array of records, or NULL when the body is not a JSON array of objects."""
-    trimmed = strip_edges(body)
-    return F.when(trimmed.startswith("["), F.from_json(trimmed, _TEXT_RECORD))
+# JSON as the standard has it.
+_STRICT = {"allowSingleQuotes": "false"}
 
 
-def parse_api_pages(pages: DataFrame) -> DataFrame:
+def _is_whole_json(trimmed: Column) -> Column:
+    """True when the text is exactly one JSON value, with nothing before or after it.
+
+    A parser stops at the end of the first value, so the text is parsed as an
+    element of a list that ends with the text's own checksum.
+    """
+    mark = F.md5(trimmed)
+    pair = F.from_json(F.concat(F.lit("["), trimmed, F.lit(',"'), mark, F.lit('"]')), T.ArrayType(T.StringType()), _STRICT)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, 1) == mark), F.lit(False))
+
+
+def _parsed_records(trimmed: Column) -> Column:
+    """The array of records, or NULL when the text is not a JSON array of objects."""
+    records = F.from_json(trimmed, _TEXT_RECORD, _STRICT)
+    objects = F.transform(F.array(records), lambda r: F.when(~F.exists(r, lambda x: x.isNull()), r))[0]
+    return F.when(trimmed.startswith("[") & _is_whole_json(trimmed), objects)
+
+
+def parse_api_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse every landed page once: status, record count, error code and records.
 
     Output: file_name, landed_at, status ('ok' / 'error' / 'invalid'),
     records, error_code and ``parsed`` (the array of text records, NULL
     unless the page is ok). ``validate_api_pages`` and ``scan_api_pages`` are
     projections of this, so a job that needs both parses each body once.
+    ``keep`` names columns to pass through.
     """
     trimmed = strip_edges(F.col("body"))
-    parsed = _parsed_records(F.col("body"))
-    with_parse = pages.select("file_name", "landed_at", trimmed.alias("_body"), parsed.alias("parsed"))
-    is_object = F.col("_body").startswith("{") & F.json_object_keys("_body").isNotNull()
+    parsed = _parsed_records(trimmed)
+    with_parse = pages.select("file_name", "landed_at", *(keep or []), trimmed.alias("_body"), parsed.alias("parsed"))
+    is_object = F.col("_body").startswith("{") & _is_whole_json(F.col("_body"))
     ok = F.col("parsed").isNotNull()
     return with_parse.select(
         "file_name",
         "landed_at",
+        *(keep or []),
         F.when(ok, F.lit("ok")).when(is_object, F.lit("error")).otherwise(F.lit("invalid")).alias("status"),
         F.when(ok, F.size("parsed")).otherwise(F.lit(0)).cast("int").alias("records"),
         F.when(is_object, F.get_json_object("_body", "$.status.error_code").try_cast("int")).alias("error_code"),
@@ -94,3 +112,9 @@ def validate_api_pages(pages: DataFrame) -> DataFrame:
     pages, else 0; ``error_code`` is the integer at ``status.error_code``.
     """
     return parse_api_pages(pages).drop("parsed")
+
+
+def rejected_pages(pages: DataFrame) -> DataFrame:
+    """Pages that load nothing: file_name, landed_at, status, error_code and the body as received."""
+    status = parse_api_pages(pages, keep=["body"]).filter(F.col("status") != "ok")
+    return status.select("file_name", "landed_at", "status", "error_code", "body")

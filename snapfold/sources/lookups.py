@@ -9,6 +9,9 @@ files is parsed in parallel, file by file, with no Python on the executors.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,39 +27,6 @@ from snapfold.functions import (
 # Tokens the CSV reader treats as missing, besides the empty field.
 CSV_NULL_TOKENS = ["N/A", "NA", "NaN", "nan", "null", "NULL", "None", "n/a", "#N/A", "<NA>"]
 
-# Named HTML entities decoded in table cells (name, character); "&amp;" last.
-HTML_ENTITIES = [
-    ("lt", "<"),
-    ("gt", ">"),
-    ("quot", '"'),
-    ("apos", "'"),
-    ("nbsp", " "),
-    ("mdash", "—"),
-    ("ndash", "–"),
-    ("hellip", "…"),
-    ("lsquo", "‘"),
-    ("rsquo", "’"),
-    ("ldquo", "“"),
-    ("rdquo", "”"),
-    ("laquo", "«"),
-    ("raquo", "»"),
-    ("middot", "·"),
-    ("bull", "•"),
-    ("copy", "©"),
-    ("reg", "®"),
-    ("trade", "™"),
-    ("deg", "°"),
-    ("plusmn", "±"),
-    ("times", "×"),
-    ("divide", "÷"),
-    ("cent", "¢"),
-    ("pound", "£"),
-    ("yen", "¥"),
-    ("euro", "€"),
-    ("amp", "&"),
-]
-
-
 def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
     """The landed lookup files of one kind (``categories``, ``risk``, ...)."""
     return files.filter(F.col("kind") == kind)
@@ -105,7 +75,7 @@ def csv_fields(line: Column) -> Column:
     for one quote) or a run of characters without a comma.
     """
     raw = F.regexp_extract_all(
-        F.concat(line, F.lit(",")), F.lit(r'("(?:[^"]|"")*"|[^,]*),'), 1
+        F.concat(line, F.lit(",")), F.lit(r'("(?:[^"]++|"")*+"|[^,]*+),'), 1
     )
 
     def unquote(x: Column) -> Column:
@@ -119,11 +89,11 @@ def csv_fields(line: Column) -> Column:
 def csv_records(body: Column) -> Column:
     """Split CSV text into records at line ends outside double quotes.
 
-    A record is a run of quoted segments (which may hold line breaks) and
-    other characters up to an unquoted LF or CRLF. Possessive quantifiers
-    keep a stray quote from causing backtracking.
+    A record is a run of quoted fields (which may hold line breaks) and other
+    characters up to an unquoted LF or CRLF. A quote opens a field only at
+    the field's start. Possessive quantifiers keep long fields off the stack.
     """
-    record = r'((?:"(?:[^"]|"")*+"|[^"\r\n])*+)(?:\r?\n|$)'
+    record = r'((?:(?<![^,\r\n])"(?:[^"]++|"")*+"|[^"\r\n]++|")*+)(?:\r?\n|$)'
     return F.regexp_extract_all(body, F.lit(record), 1)
 
 
@@ -272,25 +242,24 @@ def scan_delimited_text(files: DataFrame) -> DataFrame:
 
 
 def decode_html_entities(text: Column) -> Column:
-    """Decode numeric (``&#38;``, ``&#x26;``) and common named entities."""
-    pieces = F.split(text, "&#", -1)
-
-    def decode_piece(piece: Column, i: Column) -> Column:
-        m = F.regexp_extract(piece, r"^([xX][0-9a-fA-F]{1,6}|[0-9]{1,7});", 1)
-        hexcode = F.when(
-            F.lower(F.substring(m, 1, 1)) == "x", F.substring(m, 2, 8)
-        ).otherwise(F.conv(m, 10, 16))
+    """Decode numeric (``&#38;``, ``&#x26;``) and all standard named entities, each once."""
+    names = {name.rstrip(";"): value for name, value in html5.items() if name.endswith(";")}
+    named = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+
+    def decode_piece(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, r"^&#(?:0*([0-9]{1,7})|[xX]0*([0-9a-fA-F]{1,6}));$", 1)
+        hexcode = F.when(digits != "", F.conv(digits, 10, 16)).otherwise(
+            F.regexp_extract(piece, r"^&#[xX]0*([0-9a-fA-F]{1,6});$", 1)
+        )
         code = F.conv(hexcode, 16, 10).try_cast("int")
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         # Code points are emitted as UTF-32 so that all planes decode.
-        char = F.decode(F.unhex(F.lpad(hexcode, 8, "0")), "UTF-32")
-        decoded = F.concat(char, F.substring(piece, F.length(m) + 2, 1 << 30))
-        ok = (i > 0) & (F.length(m) > 0) & code.between(1, 0x10FFFF)
-        return F.when(ok, decoded).when(i > 0, F.concat(F.lit("&#"), piece)).otherwise(piece)
-
-    out = F.array_join(F.transform(pieces, decode_piece), "")
-    for name, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    return out
+        char = F.when(valid, F.decode(F.unhex(F.lpad(hexcode, 8, "0")), "UTF-32"))
+        name = F.regexp_extract(piece, r"^&([A-Za-z][A-Za-z0-9]*);$", 1)
+        return F.when(piece.startswith("&"), F.coalesce(char, F.try_element_at(named, name), piece)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(r"&#?[A-Za-z0-9]++;|[^&]++|&"), 0)
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode_piece), "")).otherwise(text)
 
 
 def html_cell_text(cell: Column) -> Column:

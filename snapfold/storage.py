@@ -29,6 +29,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("format", T.StringType()),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("stream", T.StringType()),
     ]
 )
 
@@ -119,11 +120,13 @@ class VersionedTable:
         fmt: str = "parquet",
         options: dict | None = None,
         extras: dict[str, DataFrame] | None = None,
+        stream: str | None = None,
     ) -> str:
         """Write ``df`` as the next version and commit it; returns its folder.
 
         ``extras`` are side datasets committed together with the version
-        (stored as Parquet next to the data).
+        (stored as Parquet next to the data). A streaming write names its
+        ``stream``, since batch numbers only count within one.
         """
         last = self.latest()
         version = (last["version"] if last else 0) + 1
@@ -137,6 +140,7 @@ class VersionedTable:
             batch_id,
             fmt,
             _dt.datetime.now(_dt.timezone.utc).isoformat(),
+            stream,
         )
         self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode(
             "append"

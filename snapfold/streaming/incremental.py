@@ -6,11 +6,12 @@ with the same upsert as the batch job, in arrival order (landed_at, then
 batch_file, then position), and committed as a new table version.
 
 Exactly-once application: ``foreachBatch`` may run a batch again after a
-failure, so every version records the micro-batch id that produced it and
-the files applied so far. A batch id already committed is skipped, and
-records of files already applied are dropped, so no file is applied twice
-even if it is landed twice. The state is the table itself; no state store
-is needed, and no watermark, since keys never expire.
+failure, so every version records the stream and micro-batch that produced it,
+and the records it applied. A batch that the same stream already committed is
+skipped. A record applied before, by any stream, is dropped, so a file landed
+twice counts once, and a file split over micro-batches is applied whole. Batch
+jobs may write the same table in between. The state is the table itself; no
+state store is needed, and no watermark, since keys never expire.
 """
 
 from __future__ import annotations
@@ -25,10 +26,14 @@ from snapfold.functions import format_iso_fixed
 from snapfold.operators.upsert import upsert_by_key
 from snapfold.plans import common
 from snapfold.sources.api_pages import parse_api_pages, records_of
+from snapfold.sources.tables import table_path
 
-_FILES_SCHEMA = T.StructType(
-    [T.StructField("batch_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
+# Landed records that a version applied, kept with it.
+_APPLIED_SCHEMA = T.StructType(
+    [T.StructField("batch_file", T.StringType()), T.StructField("position", T.IntegerType())]
 )
+# Landed files folded at a time unless a caller sets another number.
+FILES_PER_TRIGGER = 1000
 
 # Landed pages that loaded nothing (error objects, invalid JSON), kept with each version.
 QUARANTINE_SCHEMA = T.StructType(
@@ -42,52 +47,93 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def stream_commits(table: storage.VersionedTable) -> list[dict]:
+    """Commit records of all streaming batches, oldest first."""
+    log = table.commits()
+    if log is None:
+        return []
+    return [r.asDict() for r in log.filter("stream is not null").orderBy("version").collect()]
+
+
+def _kept_with(table: storage.VersionedTable, commits: list[dict], name: str, schema: T.StructType) -> DataFrame:
+    """A side dataset of all given versions together."""
+    paths = [f"{c['path']}/{name}" for c in commits]
+    reader = table.spark.read.schema(schema)
+    return reader.parquet(*paths) if paths else table.spark.createDataFrame([], schema)
+
+
+def read_quarantine(table: storage.VersionedTable) -> DataFrame:
+    """Pages that streaming batches rejected, over all versions."""
+    return _kept_with(table, stream_commits(table), "quarantine", QUARANTINE_SCHEMA)
+
+
 def apply_batch(
     table: storage.VersionedTable,
     initial: DataFrame,
     records: DataFrame,
     batch_id: int,
     rejected: DataFrame | None = None,
+    stream: str = "default",
 ) -> bool:
     """Fold one micro-batch of landed records into ``table``; False when skipped.
 
-    ``rejected`` pages of the batch are added to the quarantine list that is
-    committed with the same version, so they too are recorded exactly once.
+    ``stream`` identifies the streaming query across restarts. ``rejected``
+    pages of the batch are committed with the same version, so they too are
+    recorded exactly once.
     """
-    spark = table.spark
-    last = table.latest()
-    if last is not None and last["batch_id"] is not None and last["batch_id"] >= batch_id:
+    commits = stream_commits(table)
+    if any(c["stream"] == stream and c["batch_id"] >= batch_id for c in commits):
         return False
-    if last is None:
-        current = initial
-        applied = spark.createDataFrame([], _FILES_SCHEMA)
-        quarantined = spark.createDataFrame([], QUARANTINE_SCHEMA)
-    else:
-        current = table.read(schemas.RAW_SCHEMA)
-        applied = table.read(_FILES_SCHEMA, name="files")
-        quarantined = table.read(QUARANTINE_SCHEMA, name="quarantine")
-    if rejected is not None:
-        quarantined = quarantined.unionByName(rejected.select(*QUARANTINE_SCHEMA.fieldNames()))
-
-    fresh = records.dropDuplicates(["batch_file", "position"]).join(
-        applied.select("batch_file"), "batch_file", "left_anti"
+    current = initial if table.latest(refresh=True) is None else table.read(schemas.RAW_SCHEMA)
+    if rejected is None:
+        rejected = table.spark.createDataFrame([], QUARANTINE_SCHEMA)
+
+    record_key = _APPLIED_SCHEMA.fieldNames()
+    fresh = records.dropDuplicates(record_key).join(
+        _kept_with(table, commits, "applied", _APPLIED_SCHEMA), record_key, "left_anti"
     )
     batch = common.landed_batch(fresh).withColumn("ingested_at", format_iso_fixed("landed_at"))
     updated = upsert_by_key(current, batch).select(*schemas.RAW_COLUMNS)
-    files = applied.unionByName(
-        fresh.groupBy("batch_file").agg(F.min("landed_at").alias("landed_at"))
-    )
-    table.write(updated, batch_id=batch_id, extras={"files": files, "quarantine": quarantined})
+    extras = {"applied": fresh.select(*record_key), "quarantine": rejected.select(*QUARANTINE_SCHEMA.fieldNames())}
+    table.write(updated, batch_id=batch_id, extras=extras, stream=stream)
     return True
 
 
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a streaming query with its checkpoint; a new checkpoint has a new id."""
+    return spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+
+
+def stream_versions(table: storage.VersionedTable) -> DataFrame:
+    """One row per streaming batch that applied records.
+
+    Columns: batch_id, version, files (first applied in this batch), records
+    applied, and table_rows after it.
+    """
+    commits = stream_commits(table)
+    rows = [(c["batch_id"], c["version"], c["path"].rsplit("/", 1)[-1]) for c in commits]
+    versions = table.spark.createDataFrame(rows, "batch_id bigint, version bigint, folder string")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/versions/([^/]+)/", 1).alias("folder")
+    applied = _kept_with(table, commits, "applied", _APPLIED_SCHEMA)
+    if not commits:
+        return versions.selectExpr("batch_id", "version", "0L as files", "0L as records", "0L as table_rows")
+    applied = applied.select("batch_file", folder).groupBy("batch_file", "folder").count().join(F.broadcast(versions), "folder")
+    files = applied.groupBy("batch_file").agg(F.min("version").alias("version")).groupBy("version").agg(F.count("*").alias("files"))
+    records = applied.groupBy("version").agg(F.sum("count").alias("records"))
+    sizes = _kept_with(table, commits, "data", schemas.RAW_SCHEMA).groupBy(folder).agg(F.count("*").alias("table_rows"))
+    return (
+        versions.join(records, "version").join(files, "version", "left").join(sizes, "folder", "left")
+        .select("batch_id", "version", F.coalesce("files", F.lit(0)).alias("files"), "records", F.coalesce("table_rows", F.lit(0)).alias("table_rows"))
+    )
+
+
 def start_incremental_ingest(
     spark: SparkSession,
     landing: str,
     table_root: str,
     initial: DataFrame,
     checkpoint: str,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     glob: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over the Parquet files under ``landing``.
@@ -97,16 +143,14 @@ def start_incremental_ingest(
     across stops and restarts.
     """
     common.use_utc(spark)
-    reader = spark.readStream.schema(schemas.SNAPSHOT_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schemas.SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(landing)
     table = storage.VersionedTable(spark, table_root)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(table, initial, batch, batch_id)
+        apply_batch(table, initial, batch, batch_id, stream=stream_identity(spark, checkpoint))
 
     return (
         stream.writeStream.foreachBatch(fold)
@@ -122,7 +166,7 @@ def run_incremental_ingest(
     table_root: str,
     initial: DataFrame,
     checkpoint: str,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     glob: str | None = None,
 ) -> DataFrame:
     """Process every landed file, then return the latest committed table."""
@@ -142,20 +186,18 @@ def start_page_stream(
     table_root: str,
     initial: DataFrame,
     checkpoint: str,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
     glob: str = "*.json",
 ) -> StreamingQuery:
     """Stream raw landed API page files (JSON bodies) into the current-state table.
 
     Each file is one row (``wholetext``); its modification time stands for
     its arrival. Pages that are not JSON arrays of objects load nothing and
-    are added to the version's ``quarantine`` list. Records are folded
+    are kept in the version's ``quarantine`` list. Records are folded
     exactly as for landed snapshot files.
     """
     common.use_utc(spark)
-    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_trigger)
     pages = reader.text(landing).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -167,7 +209,7 @@ def start_page_stream(
         parsed = parse_api_pages(batch)
         records = records_of(parsed).withColumnRenamed("file_name", "batch_file")
         rejected = parsed.filter(F.col("status") != "ok").drop("parsed")
-        apply_batch(table, initial, records, batch_id, rejected)
+        apply_batch(table, initial, records, batch_id, rejected, stream_identity(spark, checkpoint))
 
     return (
         pages.writeStream.foreachBatch(fold)
@@ -177,20 +219,31 @@ def start_page_stream(
     )
 
 
-def incremental_ingest_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed records table of ``folder`` into its stored table.
+def _stream_tables(spark: SparkSession, folder: str) -> tuple[storage.VersionedTable, DataFrame]:
+    """Stream the landed records of ``folder`` into its stored table, under a fresh folder.
 
-    The landed records are the ``market_snapshots`` files of the folder; the
-    stream starts from the folder's stored ``coins`` table and writes under a
-    fresh folder in ``spark.checkpoint.dir``.
+    The landed records are the ``market_snapshots`` table, one file or a
+    folder of many; a missing table fails the job.
     """
     common.use_utc(spark)
     run = storage.new_run_folder(spark, "stream")
-    return run_incremental_ingest(
+    common.snapshots(spark, folder)  # fails when there is nothing to read
+    final = run_incremental_ingest(
         spark,
-        landing=folder,
+        # A pattern that only this table fits: Spark then streams a file as well as a folder.
+        landing=table_path(folder, "market_snapshots").removesuffix("t") + "[t]",
         table_root=f"{run}/coins",
         initial=common.coins(spark, folder),
         checkpoint=f"{run}/checkpoint",
-        glob="market_snapshots.parquet",
     )
+    return storage.VersionedTable(spark, f"{run}/coins"), final
+
+
+def incremental_ingest_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table after streaming every landed record into it."""
+    return _stream_tables(spark, folder)[1]
+
+
+def stream_versions_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The committed batches of a stream over the landed records."""
+    return stream_versions(_stream_tables(spark, folder)[0])

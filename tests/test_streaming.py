@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from snapfold import schemas, storage
 from snapfold.functions import format_iso_fixed
 from snapfold.operators.upsert import upsert_by_key
 from snapfold.plans.common import landed_batch
-from snapfold.streaming.incremental import apply_batch, run_incremental_ingest
+from snapfold.streaming.incremental import apply_batch, read_quarantine, run_incremental_ingest, stream_versions
 from tests.rows import raw_rows
 
 _T0 = dt.datetime(2031, 3, 1, 12, 0, 0)
@@ -123,12 +125,76 @@ def test_page_stream_folds_landed_json_files(spark, scratch_dir):
     by_id = {r["id"]: r for r in table.collect() if r["id"]}
     assert (by_id["a"]["name"], by_id["a"]["current_price"]) == ("A", 3.0)
     assert (by_id["b"]["name"], by_id["b"]["current_price"]) == ("Stored B", 2.5)
-    from snapfold.streaming.incremental import QUARANTINE_SCHEMA
-
-    quarantine = storage.VersionedTable(spark, f"{scratch_dir}/t").read(
-        QUARANTINE_SCHEMA, name="quarantine"
-    )
+    quarantine = read_quarantine(storage.VersionedTable(spark, f"{scratch_dir}/t"))
     rejected = [
         (r["file_name"].rsplit("/", 1)[-1], r["status"], r["error_code"]) for r in quarantine.collect()
     ]
     assert rejected == [("p2.json", "error", 429)]
+
+
+def _rows(spark, records):
+    names = schemas.SNAPSHOT_SCHEMA.fieldNames()
+    return spark.createDataFrame([tuple(r[n] for n in names) for r in records], schemas.SNAPSHOT_SCHEMA)
+
+
+def _as_batch_job(spark, initial, records):
+    return upsert_by_key(initial, landed_batch(_rows(spark, records)).withColumn("ingested_at", format_iso_fixed("landed_at")))
+
+
+def _same(a, b):
+    return sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_a_file_split_over_micro_batches_is_applied_whole(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    records = _records("markets/big.json", 0, [(f"id{i}", f"N{i}", float(i)) for i in range(40)])
+    _write(landing, "1.parquet", records[:25])
+    _write(landing, "2.parquet", records[20:])  # overlaps the first part
+    initial = raw_rows(spark, [{"id": "id3", "name": "Stored"}])
+    final = run_incremental_ingest(spark, landing, f"{scratch_dir}/t", initial, f"{scratch_dir}/cp", files_per_trigger=1)
+    assert _same(final, _as_batch_job(spark, initial, records))
+    found = [tuple(r) for r in stream_versions(storage.VersionedTable(spark, f"{scratch_dir}/t")).orderBy("version").collect()]
+    assert [r[2:] for r in found] == [(1, 25, 25), (0, 15, 40)]
+
+
+def test_a_new_checkpoint_and_a_batch_job_in_between_lose_nothing(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    first, second = _records("a.json", 0, [("a", "A", 1.0)]), _records("b.json", 5, [("b", "B", 2.0), (None, "N", 3.0)])
+    initial, root = raw_rows(spark, [{"id": "z"}]), f"{scratch_dir}/t"
+    _write(landing, "1.parquet", first)
+    run_incremental_ingest(spark, landing, root, initial, f"{scratch_dir}/cp1")
+    table = storage.VersionedTable(spark, root)
+    between = upsert_by_key(table.read(schemas.RAW_SCHEMA), _as_batch_job(spark, initial.limit(0), _records("c", 2, [("c", "C", 9.0)])).withColumns(
+        {"landed_at": F.lit(_T0), "batch_file": F.lit("c"), "position": F.lit(0)}))
+    table.write(between.select(*schemas.RAW_COLUMNS))
+    _write(landing, "2.parquet", second)
+    final = run_incremental_ingest(spark, landing, root, initial, f"{scratch_dir}/cp2")
+    assert sorted((r["id"] or "", r["current_price"]) for r in final.collect()) == [("", 3.0), ("a", 1.0), ("b", 2.0), ("c", 9.0), ("z", None)]
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_the_landed_table_may_be_a_file_or_a_folder(spark, scratch_dir, data_dir, parts):
+    import shutil
+
+    from snapfold.plans import common
+    from snapfold.streaming.incremental import incremental_ingest_tables
+
+    source, folder = f"{data_dir}/sf0.001", f"{scratch_dir}/tables"
+    os.makedirs(folder)
+    shutil.copy(f"{source}/coins.parquet", folder)
+    if parts == 1:
+        shutil.copy(f"{source}/market_snapshots.parquet", folder)
+    else:
+        common.snapshots(spark, source).repartition(parts).write.parquet(f"{folder}/market_snapshots.parquet")
+    records = common.snapshots(spark, source).dropDuplicates(["batch_file", "position"])
+    expected = upsert_by_key(common.coins(spark, source), landed_batch(records).withColumn("ingested_at", format_iso_fixed("landed_at")))
+    assert _same(incremental_ingest_tables(spark, folder), expected)
+
+
+def test_streaming_a_missing_table_fails(spark, scratch_dir):
+    from snapfold.streaming.incremental import incremental_ingest_tables
+
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        incremental_ingest_tables(spark, scratch_dir)
