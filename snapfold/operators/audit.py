@@ -97,11 +97,12 @@ def ingest_audit(batch: DataFrame, table: DataFrame, pages_status: DataFrame) ->
     return _union([counts, key_rows, examples, top])
 
 
-def clean_audit(raw: DataFrame, filled: DataFrame, cleaned: DataFrame) -> DataFrame:
+def clean_audit(raw: DataFrame, filled: DataFrame, cleaned: DataFrame, approx: bool = False) -> DataFrame:
     """Audit of a cleaning run.
 
     ``raw``: the stored table; ``filled``: rows after imputation (before the
-    price filter); ``cleaned``: the output.
+    price filter); ``cleaned``: the output. ``approx`` takes quartiles from
+    mergeable sketches.
     """
     before = P.profile_table(raw).withColumn("section", F.concat(F.lit("before."), F.col("section")))
 
@@ -134,7 +135,7 @@ def clean_audit(raw: DataFrame, filled: DataFrame, cleaned: DataFrame) -> DataFr
     )
     labels = _rows(labels, F.lit("top10"), _ord_label(), F.col("market_cap_rank"), F.col("label"))
 
-    stats = P.describe_quartiles(cleaned)
+    stats = P.describe_quartiles(cleaned, approx=approx)
     stat_rows = stats.select(
         "column_name",
         F.inline(

@@ -130,6 +130,25 @@ def join_coverage(lookups: list[Lookup], enriched: DataFrame) -> DataFrame:
     return matched.select(F.inline(F.array(*rows)))
 
 
+def check_sources(lookups: list[Lookup], base: DataFrame, key: str = schemas.KEY) -> DataFrame:
+    """Ids that a source lists more than once, or that match no row of ``base``.
+
+    Output: source, id, entries, conflicting (its rows differ in some other
+    column) and in_base. A repeated id would multiply enriched rows. Null ids
+    of a source form one group, which matches nothing.
+    """
+    known = base.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True)).checkpoint()
+    out = None
+    for lk in lookups:
+        rest = F.struct(*[c for c in lk.rows.columns if c != key])
+        ids = lk.rows.groupBy(key).agg(F.count(F.lit(1)).alias("entries"), (~F.min(rest).eqNullSafe(F.max(rest))).alias("conflicting"))
+        found = ids.join(known, key, "left").select(
+            F.lit(lk.name).alias("source"), key, "entries", "conflicting", F.coalesce("_known", F.lit(False)).alias("in_base")
+        )
+        out = found if out is None else out.unionByName(found)
+    return out.where("entries > 1 or not in_base")
+
+
 def text_or_null(c: Column) -> Column:
     """Text of a value for a report detail; NULL is written 'null'."""
     return F.coalesce(c.cast(T.StringType()), F.lit("null"))

@@ -236,13 +236,13 @@ def _long_rows(row: DataFrame, entries: list[tuple[str, str, Column]]) -> DataFr
 def profile_table(df: DataFrame, key: str = schemas.KEY, stat_columns: list[str] | None = None) -> DataFrame:
     """Shape, duplicate ids, missing values per column and basic statistics.
 
-    One aggregate pass; output rows (section, metric, value, detail).
+    One aggregate pass for all columns, and one over the ids alone: a distinct
+    count in the same aggregate would shuffle every partial result once per id.
+    Output rows: (section, metric, value, detail).
     """
     stat_columns = stat_columns or DESCRIBE_BASIC_COLUMNS
-    aggs = [
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct(key)).alias("_distinct"),
-    ]
+    distinct = df.select(key).distinct().agg(F.count(F.lit(1))).scalar()
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(_missing(df, c)).alias(f"_null_{c}") for c in df.columns]
     for c in stat_columns:
         v = nan_to_null(c)
@@ -253,7 +253,7 @@ def profile_table(df: DataFrame, key: str = schemas.KEY, stat_columns: list[str]
             F.min(v).alias(f"{c}__min"),
             F.max(v).alias(f"{c}__max"),
         ]
-    row = df.agg(*aggs)
+    row = df.agg(*aggs).withColumn("_distinct", distinct)
     entries = [
         ("shape", "rows", F.col("_rows")),
         ("shape", "columns", F.lit(len(df.columns))),

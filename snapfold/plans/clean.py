@@ -103,7 +103,7 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
-    return C.impute_median(C.dedupe_by_key(_coins(spark, folder)))
+    return C.impute_median(C.dedupe_by_key(_coins(spark, folder)).checkpoint())
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,11 +139,11 @@ def round_half_even(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return P.column_medians(C.dedupe_by_key(_coins(spark, folder)))
+    return P.column_medians(C.dedupe_by_key(_coins(spark, folder)).checkpoint())
 
 
 def approx_column_medians(spark: SparkSession, folder: str) -> DataFrame:
-    return P.column_medians(C.dedupe_by_key(_coins(spark, folder)), approx=True)
+    return P.column_medians(C.dedupe_by_key(_coins(spark, folder)).checkpoint(), approx=True)
 
 
 def describe_basic(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapfold import schemas, sources, storage
 from snapfold.operators import clean as C
@@ -190,3 +191,16 @@ def write_audit(spark: SparkSession, folder: str, run_ts: str = common.DEFAULT_R
     cleaned = J.run_clean(warehouse, coins)
     J.run_enrich(warehouse, cleaned, common.lookup_files(spark, folder))
     return warehouse.audits()
+
+
+def source_check_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the six sources that would multiply enriched rows or match no asset."""
+    return E.check_sources(common.lookups(common.lookup_files(spark, folder)), _cleaned(spark, folder))
+
+
+def export_round_trip_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table exported as CSV in rank order, and read back."""
+    scored, _ = _enriched(spark, folder)
+    export = J.Warehouse(spark, storage.new_run_folder(spark, "export")).table("enriched_csv")
+    storage.write_csv_export(export, scored.orderBy(F.asc_nulls_first("market_cap_rank"), F.asc_nulls_first("id")))
+    return storage.read_csv_export(export, scored.schema)

@@ -15,6 +15,7 @@ from snapfold.functions import format_iso_micros, format_report_time
 from snapfold.operators import keys as K
 from snapfold.operators import rank as R
 from snapfold.operators import upsert as U
+from snapfold.operators.history import market_history
 from snapfold.plans import common
 from snapfold.plans.jobs import Warehouse, run_ingest
 from snapfold.sources import scan_api_pages as _scan_api_pages
@@ -135,3 +136,12 @@ def reconcile_after_upsert(spark: SparkSession, folder: str, run_ts: str = commo
     records = common.snapshots(spark, folder)
     updated = U.upsert_by_key(common.coins(spark, folder), _stamped_snapshots(spark, folder, run_ts))
     return K.reconcile_keys(records, updated, names=("batch", "table"))
+
+
+def market_history_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily price history of every asset from all landed records, as written."""
+    common.use_utc(spark)
+    history = Warehouse(spark, storage.new_run_folder(spark, "history")).table("history")
+    days = market_history(common.snapshots(spark, folder))
+    history.write(days)
+    return history.read(days.schema)

@@ -103,7 +103,7 @@ def run_clean(warehouse: Warehouse, raw: DataFrame, approx: bool = False) -> Dat
     cleaned = warehouse.cleaned.read(schemas.CLEANED_SCHEMA)
     export = cleaned.orderBy(*R.export_order(cleaned))
     storage.write_csv_export(warehouse.table("cleaned_csv"), export)
-    warehouse.write_audit("clean", A.clean_audit(raw, steps["filled"], cleaned))
+    warehouse.write_audit("clean", A.clean_audit(raw, steps["filled"], cleaned, approx))
     return cleaned
 
 
