@@ -7,6 +7,7 @@ distance. The vector is cut into groups of segments. Two fingerprints within
 ``distance`` bits disagree in at most that many groups, so they share a grid
 cell made of the remaining groups' counts. Each fingerprint enters one cell for
 every choice of agreeing groups, and pairs within a cell are verified exactly.
+Crowded cells are split over many tasks, so that no task holds one whole.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from snapfold.llm.text import LOWER, as_bytes, blocks, mix
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
 # Cells with more fingerprints than this are searched outward from one member.
 _SMALL_CELL = 32
+# Fingerprints of one cell that a task holds at a time.
+CELL_ROWS = 200_000
 
 
 def simhash(data: bytes | None, shingle: int = 4) -> int:
@@ -107,14 +110,39 @@ def _near(cell: np.ndarray, node: np.ndarray, bits: np.ndarray, distance: int) -
                 rest, rest_node = rest[~hit], rest_node[~hit]
 
 
-def near_links(prints: DataFrame, distance: int = 4, groups: int | None = None) -> DataFrame:
+def _split_cells(cell: np.ndarray, node: np.ndarray, crowded: np.ndarray, chunks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of rows and the cells they enter, after crowded cells are split.
+
+    The rows of a crowded cell are dealt into chunks, and every two chunks
+    share a smaller cell. So any two of its rows still meet.
+    """
+    if not len(crowded):
+        yield np.arange(len(cell)), cell
+        return
+    at = np.minimum(np.searchsorted(crowded, cell), len(crowded) - 1)
+    many = np.where(crowded[at] == cell, chunks[at], 1)
+    plain = np.flatnonzero(many == 1)
+    yield plain, cell[plain]
+    own = (mix(node.view(np.uint64) + np.uint64(1)) % many.astype(np.uint64)).astype(np.int64)
+    for step in range(1, int(many.max(initial=1))):
+        rows = np.flatnonzero(many > step)
+        other = (own[rows] + step) % many[rows]
+        pair = np.minimum(own[rows], other) * many[rows] + np.maximum(own[rows], other) + 1
+        yield rows, mix(cell[rows] + mix(pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+
+
+def near_links(prints: DataFrame, distance: int = 4, groups: int | None = None, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Edges (a, b) that connect all fingerprints within ``distance`` bits of each other.
 
     ``prints`` holds distinct fingerprints (node long, bits long). Fingerprints
     end up connected exactly when a chain of such pairs connects them; a dense
-    group gives a spanning tree, not all its pairs.
+    group gives a spanning tree, not all its pairs. Cells of more than about
+    ``cell_rows`` fingerprints are split. They are found on a sample, which
+    decides only how the work is shared out.
     """
-    masks = _cell_masks(groups or choose_groups(prints.count(), distance), distance)
+    size = prints.count()
+    masks = _cell_masks(groups or choose_groups(size, distance), distance)
+    crowded, chunks = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low = np.uint64(0x5555555555555555)
@@ -124,10 +152,10 @@ def near_links(prints: DataFrame, distance: int = 4, groups: int | None = None)
                 node, bits = (part.column(c).to_numpy(zero_copy_only=False) for c in ("node", "bits"))
                 x = bits.view(np.uint64)
                 counts = (x & low) + ((x >> np.uint64(1)) & low)
-                cells = mix((counts[:, None] & masks) + salt * np.uint64(0x9E3779B97F4A7C15) + salt).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cells.ravel()), pa.array(np.repeat(node, len(masks))), pa.array(np.repeat(bits, len(masks)))], ["cell", "node", "bits"]
-                )
+                cells = mix((counts[:, None] & masks) + salt * np.uint64(0x9E3779B97F4A7C15) + salt).ravel()
+                node, bits = np.repeat(node, len(masks)), np.repeat(bits, len(masks))
+                for rows, cell in _split_cells(cells, node, crowded, chunks):
+                    yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(node[rows]), pa.array(bits[rows])], ["cell", "node", "bits"])
 
     def within_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []  # rows of the cell that the next batch may continue
@@ -148,9 +176,19 @@ def near_links(prints: DataFrame, distance: int = 4, groups: int | None = None)
                 if len(a):
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
+    cell_schema = "cell long, node long, bits long"
+    if size > cell_rows:  # otherwise no cell can be crowded
+        one_in = min(32, max(1, cell_rows // 1000))
+        # At most about 10,000 cells can hold this many rows, so the list of them stays small.
+        limit = max(cell_rows, size * len(masks) // 10_000)
+        sample = prints.select("node", "bits").where(F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0)
+        found = sample.mapInArrow(to_cells, cell_schema).groupBy("cell").count().where(F.col("count") > limit // one_in).collect()
+        found = sorted((r["cell"] % (1 << 64), 2 * r["count"] * one_in // limit + 1) for r in found)
+        crowded, chunks = np.array([c for c, _ in found], np.uint64), np.array([n for _, n in found], np.int64)
+
     return (
         prints.select("node", "bits")
-        .mapInArrow(to_cells, "cell long, node long, bits long")
+        .mapInArrow(to_cells, cell_schema)
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(within_cells, "a long, b long")

@@ -31,36 +31,37 @@ def worker_cache(name: str, make: Callable[[], object]):
     return module.__dict__[name]
 
 
-def _hash_tables() -> dict[str, np.ndarray]:
+def _powers(factor: int, n: int) -> np.ndarray:
+    """``factor`` to the powers 0 .. n - 1, modulo 2**64."""
+    out = np.full(n, factor, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def _hash_tables(n: int = 2 * BLOCK_BYTES) -> dict[str, np.ndarray]:
+    """What hashing blocks of up to ``n`` bytes needs."""
     rng = np.random.default_rng(20240611)
     letters = rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-    lowered = np.frombuffer(LOWER, np.uint8)
-    n = 2 * BLOCK_BYTES
-    power = np.full(n, _ODD, np.uint64)
-    power[0] = 1
-    inverse = np.full(n, pow(_ODD, -1, 1 << 64), np.uint64)
-    inverse[0] = 1
-    is_word = np.array([not _SEPARATOR.match(bytes([b])) for b in range(256)])
     return {
-        "letters": letters[lowered],
-        "power": np.cumprod(power, dtype=np.uint64),
-        "inverse": np.cumprod(inverse, dtype=np.uint64),
-        "is_word": is_word,
+        "letters": letters[np.frombuffer(LOWER, np.uint8)],
+        "power": _powers(_ODD, n),
+        "inverse": _powers(pow(_ODD, -1, 1 << 64), n),
+        "is_word": np.array([not _SEPARATOR.match(bytes([b])) for b in range(256)]),
     }
 
 
 def blocks(data: bytes, size: int = BLOCK_BYTES, separator: re.Pattern = _SEPARATOR) -> Iterator[bytes]:
     """``data`` in pieces of about ``size`` bytes, each ending at a separator.
 
-    A single unbroken run longer than ``size`` is cut at twice that length.
+    A run without a separator stays whole, however long it is.
     """
     if len(data) <= size:
         yield data
         return
     at = 0
     while at < len(data):
-        found = separator.search(data, at + size, min(len(data), at + 2 * size - 1))
-        end = found.end() if found else min(len(data), at + 2 * size - 1)
+        found = separator.search(data, at + size)
+        end = found.end() if found else len(data)
         yield data[at:end]
         at = end
 
@@ -87,10 +88,11 @@ def hashed_words(data: bytes, prefixes: tuple[int, ...] = ()) -> tuple[np.ndarra
     hash of any span is a difference of prefix sums, so the words cost one
     pass over the bytes however many lengths are asked for.
     """
-    t = worker_cache("hash_tables", _hash_tables)
+    usual = worker_cache("hash_tables", _hash_tables)
     words, heads = [], [[] for _ in prefixes]
     for block in blocks(data):
         codes = np.frombuffer(block, np.uint8)
+        t = usual if len(codes) < len(usual["power"]) else _hash_tables(len(codes) + 1)
         start, end = word_bounds(codes, t["is_word"])
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(t["letters"][codes] * t["power"][: len(codes)], out=sums[1:])

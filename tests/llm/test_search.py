@@ -65,8 +65,8 @@ def test_simhash_groups_match_all_pairs(spark):
     assert len(set(expected.values())) < len(texts) - 20  # there was something to link
 
 
-@pytest.mark.parametrize("groups", [6, 7, 9])
-def test_links_connect_what_all_pairs_connect(spark, groups):
+@pytest.mark.parametrize(("groups", "cell_rows"), [(6, 1000), (7, 1000), (9, 1000), (6, 12), (7, 3)])
+def test_links_connect_what_all_pairs_connect(spark, groups, cell_rows):
     rng = random.Random(groups)
     centres = [rng.getrandbits(64) for _ in range(6)]
     values = set(centres)
@@ -78,12 +78,24 @@ def test_links_connect_what_all_pairs_connect(spark, groups):
             values.add(value)
     values = sorted(values)
     rows = [(i, v - (1 << 64) if v >> 63 else v) for i, v in enumerate(values)]
-    links = simhash.near_links(spark.createDataFrame(rows, "node long, bits long"), groups=groups)
+    links = simhash.near_links(spark.createDataFrame(rows, "node long, bits long"), groups=groups, cell_rows=cell_rows)
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
     expected = smallest_reachable(list(range(len(values))), lambda a, b: (values[a] ^ values[b]).bit_count() <= 4)
     assert {i: found.get(i, i) for i in expected} == expected
 
 
+def test_rows_of_a_split_cell_still_meet_in_smaller_ones():
+    node = np.arange(300)
+    cell = np.where(node < 240, 5, 9).astype(np.uint64)
+    members: dict[int, set] = {}
+    for rows, cells in simhash._split_cells(cell, node, np.array([5], np.uint64), np.array([8])):
+        for row, name in zip(rows.tolist(), cells.tolist()):
+            members.setdefault(name, set()).add(row)
+    assert members.pop(9) == set(range(240, 300))
+    assert len(members) == 28 and max(map(len, members.values())) < 100
+    assert {(a, b) for m in members.values() for a in m for b in m} == {(a, b) for a in range(240) for b in range(240)}
+
+
 def test_components_of_a_long_chain_with_loops_and_repeats(spark):
     rows = [(i, i + 1) for i in range(100, 160)] + [(7, 7), (3, 5), (5, 3), (3, 5)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(rows, "a long, b long")).collect()}
@@ -140,6 +152,14 @@ def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
     assert len(whole) == 4000 and len(np.unique(whole)) == len(set(text.split()))
 
 
+def test_a_word_longer_than_a_block_stays_one_word():
+    long = "é" * 1_700_000  # over three times the block size in bytes
+    words = hashed_words(f"one {long} two {long}x two".encode())[0]
+    assert len(words) == 5 and words[2] == words[4] and words[1] != words[3]
+    text = f"one {long} two three four"
+    assert simhash.simhash(text.encode()) == plain_simhash(text)
+
+
 def plain_licenses(text, threshold):
     """Licences of the passages that reach the threshold, over every passage and template."""
     words, out = words_of(text), set()
