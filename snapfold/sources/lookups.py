@@ -243,8 +243,12 @@ def scan_delimited_text(files: DataFrame) -> DataFrame:
 
 def decode_html_entities(text: Column) -> Column:
     """Decode numeric (``&#38;``, ``&#x26;``) and all standard named entities, each once."""
-    names = {name.rstrip(";"): value for name, value in html5.items() if name.endswith(";")}
-    named = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
+    # Maps are searched from end to end, so names are kept by their first letter.
+    names: dict[str, dict[str, str]] = {}
+    for name, value in html5.items():
+        if name.endswith(";"):
+            names.setdefault(name[0], {})[name[:-1]] = value
+    named = F.from_json(F.lit(json.dumps(names)), "map<string,map<string,string>>")
 
     def decode_piece(piece: Column) -> Column:
         digits = F.regexp_extract(piece, r"^&#(?:0*([0-9]{1,7})|[xX]0*([0-9a-fA-F]{1,6}));$", 1)
@@ -256,7 +260,8 @@ def decode_html_entities(text: Column) -> Column:
         # Code points are emitted as UTF-32 so that all planes decode.
         char = F.when(valid, F.decode(F.unhex(F.lpad(hexcode, 8, "0")), "UTF-32"))
         name = F.regexp_extract(piece, r"^&([A-Za-z][A-Za-z0-9]*);$", 1)
-        return F.when(piece.startswith("&"), F.coalesce(char, F.try_element_at(named, name), piece)).otherwise(piece)
+        by_name = F.try_element_at(F.try_element_at(named, F.substring(piece, 2, 1)), name)
+        return F.when(piece.startswith("&#"), F.coalesce(char, piece)).when(piece.startswith("&"), F.coalesce(by_name, piece)).otherwise(piece)
 
     pieces = F.regexp_extract_all(text, F.lit(r"&#?[A-Za-z0-9]++;|[^&]++|&"), 0)
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode_piece), "")).otherwise(text)
@@ -267,25 +272,69 @@ def html_cell_text(cell: Column) -> Column:
     return strip_edges(decode_html_entities(F.regexp_replace(cell, r"(?s)<[^>]*>", "")))
 
 
+def _spanned(cell: Column, kind: str) -> Column:
+    """How many rows or columns a cell spans; NULL where it does not say."""
+    return F.regexp_extract(cell, rf"""(?i)^<t[dh]\b[^>]*\b{kind}span\s*=\s*["']?\s*([0-9]+)""", 1).try_cast("int")
+
+
+def repeat_spanning_cells(rows: Column) -> Column:
+    """Table rows (array of HTML) in which a spanning cell stands in every place that it covers.
+
+    As in browsers, a row span of 0 reaches the last row, spans end with the
+    table, and a column span counts as at most 1000.
+    """
+
+    def own_cells(row: Column) -> Column:
+        cells = F.regexp_extract_all(row, F.lit(r"(?is)<t[dh]\b[^>]*>.*?</t[dh]\s*>"), F.lit(0))
+        height = lambda c: F.coalesce(F.nullif(_spanned(c, "row"), F.lit(0)), F.when(_spanned(c, "row") == 0, F.size(rows)), F.lit(1))
+        width = lambda c: F.greatest(F.lit(1), F.least(F.lit(1000), F.coalesce(_spanned(c, "col"), F.lit(1))))
+        return F.flatten(F.transform(cells, lambda c: F.array_repeat(F.struct(height(c).alias("left"), c.alias("cell")), width(c))))
+
+    def line(above: Column, own: Column) -> Column:
+        """Cells by column: those that reach down from above, and the row's own in the columns between."""
+
+        def at(column: Column) -> Column:
+            covered = F.size(F.filter(F.slice(above, 1, column), lambda c: c["left"] > 0))
+            return F.when(F.get(above, column)["left"] > 0, F.get(above, column)).otherwise(F.get(own, column - covered))
+
+        return F.transform(F.sequence(F.lit(0), F.size(above) + F.size(own)), at)
+
+    def add(state: Column, own: Column) -> Column:
+        def with_line(cells: Column) -> Column:
+            below = F.transform(cells, lambda c: F.struct((F.coalesce(c["left"], F.lit(1)) - 1).alias("left"), c["cell"].alias("cell")))
+            reach = F.array_max(F.transform(cells, lambda c, i: F.when(c["left"] > 1, i + 1)))
+            filled = F.array_max(F.transform(cells, lambda c, i: F.when(c.isNotNull(), i + 1)))
+            plain = F.transform(F.slice(cells, 1, F.coalesce(filled, F.lit(0))), lambda c: F.coalesce(c["cell"], F.lit("<td></td>")))
+            return F.struct(
+                F.slice(below, 1, F.coalesce(reach, F.lit(0))).alias("above"), F.concat(state["rows"], F.array(F.array_join(plain, ""))).alias("rows")
+            )
+
+        return F.transform(F.array(line(state["above"], own)), with_line)[0]
+
+    none = F.array()
+    start = F.struct(none.cast("array<struct<left:int,cell:string>>").alias("above"), none.cast("array<string>").alias("rows"))
+    spanning = F.exists(rows, lambda r: r.rlike(r"(?i)<t[dh]\b[^>]*\b(rowspan|colspan)\s*="))
+    return F.when(spanning, F.aggregate(F.transform(rows, own_cells), start, add, lambda s: s["rows"])).otherwise(rows)
+
+
 def html_first_table_rows(files: DataFrame) -> DataFrame:
     """Body rows of the first ``<table>`` of each page, as header/cell arrays.
 
     Output: path, row_no (1-based body row), header (names from the first
-    row that has ``th`` cells) and cells (the row's ``td`` texts).
+    row that has ``th`` cells) and cells (the row's texts). A cell that spans
+    rows or columns counts in each of them.
     """
     body = F.regexp_replace(F.col("body"), _XML_COMMENT, "")
     table = F.regexp_extract(body, r"(?is)<table\b[^>]*>(.*?)</table\s*>", 1)
-    # Flat tables only: a nested table or a spanning cell is rejected rather
-    # than read wrongly.
-    unsupported = table.rlike(r"(?is)<table\b|<t[dh]\b[^>]*\b(rowspan|colspan)\s*=")
+    # A nested table is rejected rather than read wrongly.
     checked = files.select("path", table.alias("table")).filter(
         F.when(
-            unsupported,
-            F.raise_error(F.concat(F.lit("nested table or spanning cell in "), F.col("path"))),
+            F.col("table").rlike(r"(?i)<table\b"),
+            F.raise_error(F.concat(F.lit("nested table in "), F.col("path"))),
         ).otherwise(F.lit(True))
     )
     rows = F.regexp_extract_all(F.col("table"), F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
-    per_page = checked.select("path", rows.alias("rows"))
+    per_page = checked.select("path", rows.alias("rows")).withColumn("rows", repeat_spanning_cells(F.col("rows")))
     # Header and body rows are computed once per page, before the explode;
     # an expression next to a generator would run once per output row.
     header_row = F.get(F.filter("rows", lambda r: r.rlike(r"(?i)<th\b")), 0)
@@ -301,7 +350,7 @@ def html_first_table_rows(files: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("row_no"),
         "header",
         F.transform(
-            F.regexp_extract_all(F.col("row"), F.lit(r"(?is)<td\b[^>]*>(.*?)</td\s*>"), 1),
+            F.regexp_extract_all(F.col("row"), F.lit(r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"), 1),
             html_cell_text,
         ).alias("cells"),
     )
@@ -311,10 +360,13 @@ def _cell(name: str) -> Column:
     return F.get(F.col("cells"), F.array_position(F.col("header"), name) - 1)
 
 
-def scan_html_table(files: DataFrame, schema: T.StructType = schemas.LISTINGS_SCHEMA) -> DataFrame:
+def scan_html_table(
+    files: DataFrame, schema: T.StructType = schemas.LISTINGS_SCHEMA, blank_is_null: bool = False
+) -> DataFrame:
     """The first HTML table of each page, cells mapped by header name.
 
-    Text columns keep the cell text; numeric columns take the cell as a
+    Text columns keep the cell text, or NULL for an empty cell with
+    ``blank_is_null``; numeric columns take the cell as a
     number when it is one and NULL otherwise ('abc', a dash, empty).
     """
     rows = html_first_table_rows(files)
@@ -323,6 +375,8 @@ def scan_html_table(files: DataFrame, schema: T.StructType = schemas.LISTINGS_SC
         text = _cell(f.name)
         if not isinstance(f.dataType, T.StringType):
             text = to_double_or_null(text).cast(f.dataType)
+        elif blank_is_null:
+            text = F.nullif(text, F.lit(""))
         cols.append(text.alias(f.name))
     return rows.select(*cols)
 

@@ -180,6 +180,31 @@ def run_incremental_ingest(
     return table.read(schemas.RAW_SCHEMA) if table.exists() else initial
 
 
+def fold_pages(pages: DataFrame, table_root: str, initial: DataFrame, checkpoint: str) -> StreamingQuery:
+    """Start folding a stream of raw API pages (file_name, landed_at, body) into the current-state table.
+
+    Pages that are not JSON arrays of objects load nothing and are kept in the
+    version's ``quarantine`` list. Records are folded exactly as for landed
+    snapshot files.
+    """
+    spark = pages.sparkSession
+    common.use_utc(spark)
+    table = storage.VersionedTable(spark, table_root)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_api_pages(batch).checkpoint()  # read for the records, for their positions and for the quarantine
+        records = records_of(parsed).withColumnRenamed("file_name", "batch_file")
+        rejected = parsed.filter(F.col("status") != "ok").drop("parsed")
+        apply_batch(table, initial, records, batch_id, rejected, stream_identity(spark, checkpoint))
+
+    return (
+        pages.writeStream.foreachBatch(fold)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def start_page_stream(
     spark: SparkSession,
     landing: str,
@@ -192,31 +217,20 @@ def start_page_stream(
     """Stream raw landed API page files (JSON bodies) into the current-state table.
 
     Each file is one row (``wholetext``); its modification time stands for
-    its arrival. Pages that are not JSON arrays of objects load nothing and
-    are kept in the version's ``quarantine`` list. Records are folded
-    exactly as for landed snapshot files.
+    its arrival.
     """
-    common.use_utc(spark)
     reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_trigger)
     pages = reader.text(landing).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
-    table = storage.VersionedTable(spark, table_root)
+    return fold_pages(pages, table_root, initial, checkpoint)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_api_pages(batch)
-        records = records_of(parsed).withColumnRenamed("file_name", "batch_file")
-        rejected = parsed.filter(F.col("status") != "ok").drop("parsed")
-        apply_batch(table, initial, records, batch_id, rejected, stream_identity(spark, checkpoint))
 
-    return (
-        pages.writeStream.foreachBatch(fold)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _landing(folder: str, name: str) -> str:
+    """A pattern that only one stored table fits: Spark then streams a file as well as a folder."""
+    return table_path(folder, name).removesuffix("t") + "[t]"
 
 
 def _stream_tables(spark: SparkSession, folder: str) -> tuple[storage.VersionedTable, DataFrame]:
@@ -230,8 +244,7 @@ def _stream_tables(spark: SparkSession, folder: str) -> tuple[storage.VersionedT
     common.snapshots(spark, folder)  # fails when there is nothing to read
     final = run_incremental_ingest(
         spark,
-        # A pattern that only this table fits: Spark then streams a file as well as a folder.
-        landing=table_path(folder, "market_snapshots").removesuffix("t") + "[t]",
+        landing=_landing(folder, "market_snapshots"),
         table_root=f"{run}/coins",
         initial=common.coins(spark, folder),
         checkpoint=f"{run}/checkpoint",
@@ -247,3 +260,16 @@ def incremental_ingest_tables(spark: SparkSession, folder: str) -> DataFrame:
 def stream_versions_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The committed batches of a stream over the landed records."""
     return stream_versions(_stream_tables(spark, folder)[0])
+
+
+def page_stream_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table after streaming every landed API page into it; a missing table fails the job."""
+    common.use_utc(spark)
+    run = storage.new_run_folder(spark, "pages")
+    initial = common.coins(spark, folder)
+    common.api_pages(spark, folder)  # fails when there is nothing to read
+    pages = spark.readStream.schema(schemas.API_PAGES_SCHEMA).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(_landing(folder, "api_pages"))
+    query = fold_pages(pages, f"{run}/coins", initial, f"{run}/checkpoint")
+    query.awaitTermination()
+    table = storage.VersionedTable(spark, f"{run}/coins")
+    return table.read(schemas.RAW_SCHEMA) if table.exists() else initial

@@ -311,9 +311,20 @@ def test_csv_quoted_fields_may_span_lines(spark):
     assert rows == [("multi\nline id", 1.5, None, None, None), ("b", 2.0, None, None, None)]
 
 
-def test_html_rejects_nested_tables_and_spans(spark):
+def test_html_rejects_nested_tables(spark):
     nested = "<table><tr><th>id</th></tr><tr><td><table><tr><td>x</td></tr></table></td></tr></table>"
-    spans = '<table><tr><th>id</th></tr><tr><td colspan="2">x</td></tr></table>'
-    for body in (nested, spans):
-        with pytest.raises(Exception):
-            sources.scan_html_table(_files(spark, "l.html", body)).collect()
+    with pytest.raises(Exception, match="nested table"):
+        sources.scan_html_table(_files(spark, "l.html", nested)).collect()
+
+
+def test_html_spanning_cells_count_wherever_they_reach(spark):
+    body = """<table><thead><tr><th>id</th><th colspan="2">trading_pairs</th><th>listing_year</th><th>cmc_rank_2023</th></tr></thead>
+    <tr><td>a</td><td rowspan=2>7</td><td>x</td><td COLSPAN='2'>2031</td></tr>
+    <tr><td>b &amp;lt;</td><td>y</td><td rowspan="0">9</td><td></td></tr>
+    <tr><th scope="row"> c&eacute; </th><td colspan="2">5</td><td>3</td></tr>
+    <tr></tr>
+    <tr><td>d</td></tr></table>"""
+    rows = sources.scan_html_table(_files(spark, "l.html", body)).select("id", "trading_pairs", "listing_year", "cmc_rank_2023")
+    assert [tuple(r) for r in rows.collect()] == [
+        ("a", 7.0, 2031.0, 2031.0), ("b &lt;", 7.0, 9.0, None), ("cé", 5.0, 9.0, 3.0), ("", None, 9.0, None), ("d", None, 9.0, None),
+    ]

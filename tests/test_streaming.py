@@ -193,6 +193,17 @@ def test_the_landed_table_may_be_a_file_or_a_folder(spark, scratch_dir, data_dir
     assert _same(incremental_ingest_tables(spark, folder), expected)
 
 
+def test_streamed_pages_equal_the_batch_ingest(spark, data_dir):
+    from snapfold.plans.ingest import ingest_run
+    from snapfold.streaming.incremental import page_stream_tables
+
+    folder = f"{data_dir}/sf0.001"
+    streamed = page_stream_tables(spark, folder)
+    assert streamed.columns == schemas.RAW_COLUMNS
+    assert _same(streamed.drop("ingested_at"), ingest_run(spark, folder).drop("ingested_at"))
+    assert streamed.filter("ingested_at is not null").select("ingested_at").distinct().count() > 1
+
+
 def test_streaming_a_missing_table_fails(spark, scratch_dir):
     from snapfold.streaming.incremental import incremental_ingest_tables
 
