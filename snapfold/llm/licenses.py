@@ -4,10 +4,13 @@ Texts and templates are reduced to words. A passage matches a template when
 2 x shared bigrams / (bigrams of both) reaches the threshold. That bounds the
 size of a passage from both sides and the number of bigrams it must share. So
 a template is compared only where enough of its bigrams lie close together.
+Notices of related licences differ in a word or two, so a passage must also
+have the same telling words as the template: version, Lesser, NoDerivatives.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -15,32 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapfold.llm.notices import GENERAL, TELLING, TEMPLATES
 from snapfold.llm.text import HashIndex, as_bytes, hashed_words
 
-# Notices as they commonly stand in files and pages, by licence identifier.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    ],
-    "BSD-3-Clause": [
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-}
-
 MATCHES = "array<struct<license:string,start:long,end:long,similarity:double>>"
 
 
@@ -49,20 +29,37 @@ def bigrams(words: np.ndarray) -> np.ndarray:
 
 
 class TemplateIndex:
-    """Templates prepared for scanning at one threshold."""
+    """Templates prepared for scanning at one threshold; ``general`` ones count only where no other matches."""
 
-    def __init__(self, templates: dict[str, list[str]], threshold: float):
+    def __init__(self, templates: dict[str, list[str]], threshold: float, general: dict[str, list[str]] | None = None):
         self.threshold = threshold
-        self.templates = [(name, bigrams(hashed_words(t.encode())[0])) for name, texts in templates.items() for t in texts]
-        self.templates = [(name, grams) for name, grams in self.templates if len(grams)]
-        self.index = HashIndex(np.concatenate([g for _, g in self.templates] or [np.zeros(0, np.uint64)]))
-        self.owners = [[i for i, (_, g) in enumerate(self.templates) if key in g] for key in self.index.keys]
+        meanings = {int(hashed_words(word.encode())[0][0]): meaning for word, meaning in TELLING.items()}
+        self.telling = HashIndex(np.array(list(meanings), np.uint64))
+        self.meanings = [meanings[int(key)] for key in self.telling.keys]
+        self.templates = []  # (general, licence, bigrams, telling words)
+        for rank, group in enumerate((templates, general or {})):
+            for name, texts in group.items():
+                for words in (hashed_words(t.encode())[0] for t in texts):
+                    if len(words) > 1:
+                        self.templates.append((rank, name, bigrams(words), self._told(words)[1]))
+        self.index = HashIndex(np.concatenate([t[2] for t in self.templates] or [np.zeros(0, np.uint64)]))
+        self.owns = np.array([np.isin(self.index.keys, t[2]) for t in self.templates], bool).reshape(len(self.templates), -1).T
+        self.needed = np.array([self._needed(len(t[2])) for t in self.templates], np.int64)
+
+    def _told(self, words: np.ndarray) -> tuple[list[int], list[str]]:
+        """Places of the telling words, and what they stand for."""
+        places, keys = self.telling.find(words)
+        return places.tolist(), [self.meanings[k] for k in keys.tolist()]
+
+    def _needed(self, size: int) -> int:
+        """Bigrams that a passage must share with a template of ``size`` to reach the threshold."""
+        return int(np.ceil(size * self.threshold / (2 - self.threshold) - 1e-9))
 
     def _best(self, grams: np.ndarray, template: np.ndarray, places: np.ndarray) -> list[tuple[float, int, int]]:
         """Passages similar enough to one template, given where its bigrams occur."""
         t, size = self.threshold, len(template)
         longest = int(size * (2 - t) / t)  # a longer passage cannot reach the threshold
-        needed = int(np.ceil(size * t / (2 - t) - 1e-9))  # nor can one that shares fewer bigrams
+        needed = self._needed(size)
         first = np.flatnonzero(places[needed - 1 :] - places[: len(places) - needed + 1] < longest) if len(places) >= needed else []
         have, found = Counter(template.tolist()), []
         for i in first:
@@ -84,28 +81,30 @@ class TemplateIndex:
             return []
         grams = bigrams(words)
         places, keys = self.index.find(grams)
-        by_template: dict[int, list[int]] = {}
-        for place, key in zip(places.tolist(), keys.tolist()):
-            for owner in self.owners[key]:
-                by_template.setdefault(owner, []).append(place)
+        seen, times = np.unique(keys, return_counts=True)
         found = []
-        for owner, at in by_template.items():
-            name, template = self.templates[owner]
-            found += [(-score, start - end, start, end, name) for score, start, end in self._best(grams, template, np.array(at))]
+        told_at, told = self._told(words) if len(seen) else ([], [])
+        for owner in np.flatnonzero(times @ self.owns[seen] >= self.needed) if len(seen) else ():
+            rank, name, template, telling = self.templates[owner]
+            for score, start, end in self._best(grams, template, places[self.owns[keys, owner]]):
+                if told[bisect_left(told_at, start) : bisect_left(told_at, end)] == telling:
+                    found.append((rank, -score, start - end, start, end, name))
         taken, out = np.zeros(len(words), bool), []
-        for score, _, start, end, name in sorted(found):
+        for _, score, _, start, end, name in sorted(found):
             if not taken[start:end].any():
                 taken[start:end] = True
                 out.append((name, start, end, -score))
         return sorted(out, key=lambda m: m[1])
 
 
-def find_licenses(text: Column, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.8) -> Column:
+def find_licenses(text: Column, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.8, general: dict[str, list[str]] = GENERAL) -> Column:
     """Licence passages of a text column: array of (license, start, end, similarity), in text order.
 
     ``start`` and ``end`` count words. Null, empty and one-word texts have none.
+    A notice that leaves the version or variant open is named after its family
+    in ``general``, such as GPL or BSD.
     """
-    index = TemplateIndex(templates, threshold)
+    index = TemplateIndex(templates, threshold, general)
 
     def compute(texts: pa.Array) -> pa.Array:
         fields = ("license", "start", "end", "similarity")

@@ -194,6 +194,60 @@ def test_licence_notices(spark):
         assert bool(names) == bool(plain_licenses(row["text"], 0.8))
 
 
+GNU = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License as published by "
+    "the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+)
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY THE AUTHOR AND CONTRIBUTORS \"AS IS\" "
+    "AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+)
+NAMES = "* Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+
+
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        (GNU.format("program", "General", "2"), "GPL-2.0"),
+        (GNU.format("program", "General", "3"), "GPL-3.0"),
+        (GNU.format("library", "General", "2"), "GPL-2.0"),
+        (GNU.format("library", "Library General", "2"), "LGPL-2.0"),
+        (GNU.format("library", "Lesser General", "2.1"), "LGPL-2.1"),
+        (GNU.format("program", "Lesser General", "3"), "LGPL-3.0"),
+        (GNU.format("program", "Affero General", "3"), "AGPL-3.0"),
+        (GNU.format("program", "General", "7"), "GPL"),
+        ("Distributed under the GNU GPLv2.", "GPL-2.0"),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", "CC-BY-NC-ND-3.0"),
+        ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+        ("Licensed under the Apache Software License, Version 1.1.", "Apache-1.1"),
+        (BSD.format(""), "BSD-2-Clause"),
+        (BSD.format(NAMES), "BSD-3-Clause"),
+        (BSD[:140], "BSD"),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+         "copyright notice and this permission notice appear in all copies.", "ISC"),
+        ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "CC0-1.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "EPL-2.0"),
+    ],
+)
+def test_related_licences_are_told_apart(text, name):
+    index = licenses.TemplateIndex(licenses.TEMPLATES, 0.8, licenses.GENERAL)
+    words = hashed_words(f"{invented(8, 20)} {text} {invented(9, 20)}".encode())[0]
+    assert [m[0] for m in index.scan(words)] == [name]
+
+
+def test_every_licence_template_names_its_own_licence():
+    index = licenses.TemplateIndex(licenses.TEMPLATES, 0.8, licenses.GENERAL)
+    for group in (licenses.TEMPLATES, licenses.GENERAL):
+        for name, templates in group.items():
+            for template in templates:
+                assert [m[0] for m in index.scan(hashed_words(template.encode())[0])] == [name], template
+
+
 def test_span_hashes_and_common_extensions():
     text = "abracadabra abracadabra xyz"
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
