@@ -29,13 +29,18 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies: the one with the smallest id.
 
-    Rows without an id go. Rows that share an id all stay if one of them does.
+    Rows are told apart by a number stored with them. So of rows that share an
+    id and a text one stays, and rows without an id take part; they come last.
     """
-    found = simhash.near_duplicates(docs)
-    keep = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi")
+    path = f"{storage.new_run_folder(spark, 'numbered')}/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    found = simhash.near_duplicates(numbered, key="_row").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    keep = found.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return numbered.join(keep, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -112,6 +112,13 @@ def test_pipeline_stages_handle_odd_documents(spark, data_dir):
     assert corpus_pipeline.STAGES[1][1](spark, extra, folder).where("text is null").count() == 0
 
 
+def test_one_row_stays_of_each_group_of_near_copies(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(60)) for w in ("amber", "river", "stone", "winter"))
+    rows = [(7, one), (7, one), (3, one), (None, one), (5, two), (5, three), (None, four), (None, four)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (5, two), (5, three), (None, four)], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     kept = corpus_pipeline.run(spark, folder).select("doc_id").distinct()
