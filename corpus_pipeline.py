@@ -23,8 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are written in some language that the network knows."""
+    """Keep documents that are written in some language that the network knows.
+
+    Where no row has a language to learn from, all texts with a letter stay.
+    """
     net = language.fit_language(docs.where(training_rows(docs)).select("doc_id", "text", "lang"))
+    if not net.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.withColumn("_found", language.language(net, F.col("text"))).where("_found.lang != 'und'").drop("_found")
 
 

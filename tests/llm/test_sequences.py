@@ -112,6 +112,13 @@ def test_pipeline_stages_handle_odd_documents(spark, data_dir):
     assert corpus_pipeline.STAGES[1][1](spark, extra, folder).where("text is null").count() == 0
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    rows = [(i, text, None) for i, text in enumerate(["amber river", "größe", "12 + 3", "", None, "слово"] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unknown_language(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted(["amber river", "größe", "слово"] * 3)
+
+
 def test_one_row_stays_of_each_group_of_near_copies(spark):
     one, two, three, four = (" ".join(f"{w}{i}" for i in range(60)) for w in ("amber", "river", "stone", "winter"))
     rows = [(7, one), (7, one), (3, one), (None, one), (5, two), (5, three), (None, four), (None, four)]
