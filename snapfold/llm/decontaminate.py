@@ -29,7 +29,7 @@ HITS = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array
 class WindowIndex:
     """The windows of benchmark items, reachable by each window's rarest word."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         self.window = window
         texts = [(name, hashed_words(text)[0]) for name, text in items]
         texts = [(name, words) for name, words in texts if len(words)]
@@ -76,7 +76,7 @@ class WindowIndex:
             items.update(np.unique(self.item[window]).tolist())
         inside = np.concatenate(([0], np.cumsum(change[:-1]) > 0, [0])).astype(np.int8)
         edges = np.flatnonzero(np.diff(inside))
-        return list(zip(edges[0::2].tolist(), edges[1::2].tolist())), sorted({self.names[i] for i in items})
+        return list(zip(edges[0::2].tolist(), edges[1::2].tolist())), sorted({self.names[i] for i in items} - {None})
 
 
 def _search(index: WindowIndex):
@@ -113,17 +113,19 @@ def find_passages(
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z as
     a-z. A null text has no words, an item without words has no windows, and
-    rows with the same item id count as one item. A benchmark beyond
-    ``BLOCK_CHARS`` characters is searched in blocks chosen by a hash of the
-    item id, and the documents are checkpointed between blocks.
+    rows with the same item id count as one item. Items without an id are
+    searched too: their words count in n_hit, but ``items`` cannot name them.
+    A benchmark beyond ``BLOCK_CHARS`` characters is searched in blocks chosen
+    by a hash of id and text, and the documents are checkpointed between blocks.
     """
-    usable = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("item is not null and text is not null")
+    usable = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("text is not null")
     size = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = size // BLOCK_CHARS + 1
     parts = [f"{out}_{i}" for i in range(n_blocks)]
     for i, part in enumerate(parts):
-        rows = usable.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == i).collect()
-        docs = docs.withColumn(part, _search(WindowIndex([(r["item"], r["text"].encode()) for r in sorted(rows)], window))(F.col(text)))
+        rows = usable.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == i).collect()
+        items = sorted(((r["item"], r["text"].encode()) for r in rows), key=lambda x: (x[0] or "", x[1]))
+        docs = docs.withColumn(part, _search(WindowIndex(items, window))(F.col(text)))
         if n_blocks > 1:
             docs = docs.checkpoint()
     spans = F.flatten(F.array(*[F.col(p)["spans"] for p in parts]))

@@ -139,6 +139,15 @@ def test_benchmark_passages_match_a_plain_search(spark, monkeypatch, block):
         assert (row["found"]["n_words"], row["found"]["n_hit"], row["found"]["items"]) == plain_hits(row["text"], ITEMS), row["text"]
 
 
+@pytest.mark.parametrize("block", [32_000_000, 100])
+def test_passages_of_items_without_an_id_are_found(spark, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", block)
+    items = [(None, invented(110, 12)), (None, invented(111, 15)), (4, invented(112, 10))]
+    texts = [f"{invented(4, 9)} {items[0][1]}", f"{items[1][1]} {items[2][1]}", invented(5, 40)]
+    found = decontaminate.find_passages(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"), out="found")
+    assert {r["doc_id"]: (r["found"]["n_hit"], r["found"]["items"]) for r in found.collect()} == {0: (12, []), 1: (25, ["4"]), 2: (0, [])}
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = decontaminate.find_passages(documents(spark, ["a b", None]), spark.createDataFrame([], "item_id long, text string"), out="found")
     assert [r["found"]["n_hit"] for r in found.collect()] == [0, 0]
