@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -145,72 +144,79 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _drain(source: int, targets: list[int], bins: list[list[int]], fill: list[int], lengths: list[int], capacity: int) -> bool:
-    """Give items of one bin to fuller ones, alone or in exchange for smaller ones; True if any moved.
+def _sums(own: np.ndarray, capacity: int) -> np.ndarray:
+    """For every size up to ``capacity``: the most tokens within it that one or two of ``own`` make up."""
+    sizes, times = np.unique(own, return_counts=True)
+    pairs = (sizes[:, None] + sizes[None, :])[~np.diag(times < 2)]
+    out = np.zeros(capacity + 1, np.int64)
+    for found in (sizes, pairs[pairs <= capacity]):
+        out[found] = found
+    return np.maximum.accumulate(out)
 
-    Each exchange raises the sum of squared fills: the target gains tokens
-    and ends up fuller than the source was.
+
+def _taken(own: list[int], lengths: list[int], total: int) -> list[int]:
+    """One or two of the items ``own`` that have ``total`` tokens."""
+    seen: dict[int, int] = {}
+    for i in own:
+        if lengths[i] == total:
+            return [i]
+    for i in own:
+        if total - lengths[i] in seen:
+            return [seen[total - lengths[i]], i]
+        seen[lengths[i]] = i
+    raise ValueError(f"no items of {total} tokens")
+
+
+def _improve(bins: list[list[int]], lengths: list[int], capacity: int, tries: int | None = None) -> list[list[int]]:
+    """Empty the least filled bins until no exchange helps or no fewer bins are possible.
+
+    One or two items of a bin go to another one, alone or in exchange for a
+    smaller item. Each exchange raises the sum of squared fills, so the search
+    ends. ``tries`` limits how many bins are tried; by default nothing does.
     """
-    own = sorted((lengths[i], i) for i in bins[source])
-    moved = False
-    for target in targets:
-        room = capacity - fill[target]
-        if not own or target == source or not room:
-            continue
-        best: tuple = (0, (), ())  # tokens gained by the target, items in, items out
-        at = bisect_right(own, (room, len(lengths)))
-        if at:
-            best = (own[at - 1][0], (own[at - 1][1],), ())
-        for out in bins[target]:
-            give = lengths[out]
-            at = bisect_right(own, (give + room, len(lengths)))
-            if at and own[at - 1][0] - give > best[0]:
-                best = (own[at - 1][0] - give, (own[at - 1][1],), (out,))
-            low, high = 0, len(own) - 1
-            while low < high:  # the largest pair that fits in place of one item
-                pair = own[low][0] + own[high][0]
-                if pair > give + room:
-                    high -= 1
-                else:
-                    if pair - give > best[0]:
-                        best = (pair - give, (own[low][1], own[high][1]), (out,))
-                    low += 1
-        gain, come, go = best
-        if gain and fill[target] + gain > fill[source]:
-            for i in come:
-                own.remove((lengths[i], i))
-                bins[target].append(i)
-            for i in go:
-                bins[target].remove(i)
-                insort(own, (lengths[i], i))
-            fill[target] += gain
-            fill[source] -= gain
-            moved = True
-    bins[source] = [i for _, i in own]
-    return moved
-
-
-def _improve(bins: list[list[int]], lengths: list[int], capacity: int, tries: int) -> list[list[int]]:
-    """Empty the least filled bins until none can give, ``tries`` are used up or no fewer bins are possible."""
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    fewest = -(-sum(fill) // capacity)
-    moved = True
-    while moved and tries > 0:
-        unfilled = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], b))
-        if len(bins) - fill.count(0) <= fewest:
-            break
+    bins = [list(b) for b in bins]
+    fill = np.array([sum(lengths[i] for i in b) for b in bins], np.int64)
+    fewest = -(-int(fill.sum()) // capacity)
+    used, moved = len(bins), True
+    while moved and used > fewest:
         moved = False
-        for source in unfilled[:tries]:
-            tries -= 1
-            if _drain(source, unfilled[::-1], bins, fill, lengths, capacity):
+        unfilled = np.flatnonzero((fill > 0) & (fill < capacity))
+        unfilled = unfilled[np.argsort(fill[unfilled], kind="stable")]
+        # What a bin may give back: one of its items, or nothing (-1).
+        item = np.array([i for b in unfilled for i in (-1, *bins[b])], np.int64)
+        home = np.repeat(unfilled, [len(bins[b]) + 1 for b in unfilled])
+        size = np.array([lengths[i] if i >= 0 else 0 for i in item.tolist()], np.int64)
+        row = {i: n for n, i in enumerate(item.tolist()) if i >= 0}
+        for source in unfilled.tolist():
+            if used <= fewest or tries == 0:
+                break
+            tries = tries if tries is None else tries - 1
+            while bins[source]:
+                held = fill[home]
+                gain = _sums(np.array([lengths[i] for i in bins[source]]), capacity)[size + capacity - held] - size
+                better = np.where((gain > 0) & (home != source) & (held > 0), gain * (held + gain - fill[source]), 0)
+                best = int(better.argmax())
+                if better[best] <= 0:
+                    break
+                target, go = int(home[best]), int(item[best])
+                for i in _taken(bins[source], lengths, int(gain[best] + size[best])):
+                    bins[source].remove(i)
+                    bins[target].append(i)
+                    home[row[i]] = target
+                if go >= 0:
+                    bins[target].remove(go)
+                    bins[source].append(go)
+                    home[best] = source
+                fill[target] += gain[best]
+                fill[source] -= gain[best]
                 moved = True
-                break  # the emptiest bins may now be able to give
+            used -= not bins[source]
     return [b for b in bins if b]
 
 
-def pack_lengths(lengths: list[int], capacity: int, tries: int = 200) -> list[list[int]]:
+def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
     """Item numbers of each bin, for items of 1 to ``capacity``."""
-    return _improve(_best_fit(lengths, capacity), lengths, capacity, tries)
+    return _improve(_best_fit(lengths, capacity), lengths, capacity)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:

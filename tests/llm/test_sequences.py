@@ -70,6 +70,16 @@ def test_packing_improves_on_best_fit():
     assert packing.pack_lengths([], 100) == [] and packing.pack_lengths([100, 100], 100) == [[0], [1]]
 
 
+def test_packing_goes_on_until_no_exchange_helps():
+    rng = random.Random(6)
+    lengths = [rng.randint(600, 760) for _ in range(4000)]
+    bins = packing.pack_lengths(lengths, 2048)
+    assert sorted(i for b in bins for i in b) == list(range(4000))
+    assert all(sum(lengths[i] for i in b) <= 2048 for b in bins)
+    assert len(packing._best_fit(lengths, 2048)) - len(bins) > 100
+    assert len(packing._improve(bins, lengths, 2048)) == len(bins)
+
+
 def test_packing_no_rows(spark, definition):
     pieces = packing.token_pieces(documents(spark).limit(0), definition)
     assert packing.pack(pieces).count() == 0
