@@ -23,9 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are written in some language that the network knows.
+    """Keep documents that have a language, that is, texts with a letter.
 
-    Where no row has a language to learn from, all texts with a letter stay.
+    Texts in a language that the network has not learned stay, and so do all
+    texts with a letter where no row has a language to learn from.
     """
     net = language.fit_language(docs.where(training_rows(docs)).select("doc_id", "text", "lang"))
     if not net.languages:
