@@ -6,7 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfold import storage
-from snapfold.llm import decontaminate, fingerprints, language, licenses, packing, quality, shards, simhash, toxicity, urls
+from snapfold.llm import (
+    decontaminate,
+    fingerprints,
+    language,
+    licenses,
+    line_rules,
+    packing,
+    phrases,
+    quality,
+    shards,
+    simhash,
+    toxicity,
+    urls,
+    whitening,
+)
 from snapfold.llm.text import training_rows
 
 # Longest rule wins; a rule is a host (with its subdomains) and the start of a path.
@@ -98,3 +112,34 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     net = language.fit_language(docs.where(training_rows(docs)).select("doc_id", "text", "lang"))
     found = docs.select("doc_id", (~training_rows(docs)).alias("held_out"), language.language(net, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its first 32 principal components, one row per component."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(rows, components=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues]).cast("array<double>")
+    found = rows.select("vec_id", whitening.whiten(model, F.col("embedding")).alias("w")).where("w is not null")
+    return found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("i", "whitened")).select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("i")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base rules and verdict for every document, with lines judged by a field learned from labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    field = line_rules.fit_lines(docs, table(spark, folder, "labels"))
+    return line_rules.apply_rules(docs, field).select("doc_id", "rules.*")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
