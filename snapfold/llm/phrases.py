@@ -6,10 +6,11 @@ Rolling the counts up over (lang, w1, .. w5) sums them over ever shorter
 beginnings, which gives the exact frequency of every phrase of one to five
 words, and of each language's words in all, without listing shorter phrases.
 
-A phrase can be frequent only if each of its word pairs is. So a first pass
-counts hashed pairs, and a window ends at its first pair that is too rare. The
-frequent pairs are kept as a bitmap of fixed size. Where pairs share a bit a
-window stays longer than it must, which costs time but changes no count.
+A phrase can be frequent only if each word pair and triple in it is. So hashed
+pairs are counted first, then triples made of frequent pairs, and a window ends
+where a rare one begins. The frequent ones are kept as bitmaps of fixed size.
+Where two share a bit a window stays longer than it must, which costs time but
+changes no count.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else 46 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 _STOP = re.compile(rb"\.")
 # Bytes of text that a task cuts into words at a time.
-_GROUP_BYTES = 8 << 20
+_GROUP_BYTES = 4 << 20
+# Windows of two and of three words are filtered; of longer ones few are left.
+_FILTERED_SIZES = 2
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,50 +65,64 @@ def _word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
         yield words(lang)
 
 
-def _pair_hashes(lang: str, distinct: list[bytes], ids: np.ndarray) -> np.ndarray:
-    """A hash of every word with its successor, in text order."""
-    import xxhash
-
-    seed = xxhash.xxh32_intdigest(lang.encode())
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in distinct), np.uint64, len(distinct))
-    return mix(hashes[ids[:-1]] * _FACTOR + hashes[ids[1:]])
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, distinct, ids in _word_groups(batches):
-        inside = (ids[:-1] > 0) & (ids[1:] > 0)
-        pairs, n = np.unique(_pair_hashes(lang, distinct, ids)[inside], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
-
-
-def _frequent_pairs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bitmap of 2**bits bits; the bit that a frequent pair's hash names is set."""
-    frequent = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.shiftrightunsigned("pair", 64 - bits)
-    marks = frequent.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("set"))
-    bitmap = np.zeros(1 << (bits - 6), np.int64)
-    rows = marks.toArrow()
-    bitmap[rows["word"].to_numpy()] = rows["set"].to_numpy()
-    return bitmap.view(np.uint64)
+class WindowFilter:
+    """Which windows of two words, three words and so on may be frequent.
 
+    Each size has a bitmap of 2**bits bits, in which the hash of every frequent
+    window of that size sets one bit.
+    """
 
-def lead_windows(texts: DataFrame, bitmap: np.ndarray, bits: int) -> DataFrame:
+    def __init__(self, bits: int):
+        self.bits = bits
+        self.bitmaps: list[np.ndarray] = []
+
+    def apply(self, lang: str, distinct: list[bytes], ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Where windows of each known size may be frequent, and hashes of the next longer ones whose parts may be."""
+        import xxhash
+
+        seed = xxhash.xxh32_intdigest(lang.encode())
+        words = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in distinct), np.uint64, len(distinct))[ids]
+        hashes, fits, known = words, ids > 0, []
+        for size, bitmap in enumerate([*self.bitmaps, None], 2):
+            hashes = mix(hashes[:-1] * _FACTOR + words[size - 1 :])
+            fits = fits[:-1] & fits[1:]
+            if bitmap is not None:
+                place = hashes >> np.uint64(64 - self.bits)
+                fits &= (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+                known.append(fits)
+        return known, hashes[fits]
+
+    def add_size(self, texts: DataFrame, least: int) -> None:
+        """Count the next longer windows and keep a bitmap of the frequent ones."""
+        shared = texts.sparkSession.sparkContext.broadcast(self)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in _word_groups(batches):
+                found, n = np.unique(shared.value.apply(*group)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["window", "n"])
+
+        frequent = texts.mapInArrow(count, "window long, n long").groupBy("window").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        place = F.shiftrightunsigned("window", 64 - self.bits)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+        rows = frequent.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("set")).toArrow()
+        bitmap = np.zeros(1 << (self.bits - 6), np.int64)
+        bitmap[rows["word"].to_numpy()] = rows["set"].to_numpy()
+        self.bitmaps.append(bitmap.view(np.uint64))
+
+
+def lead_windows(texts: DataFrame, known: WindowFilter) -> DataFrame:
     """(lang, w1 .. w5, n): longest windows, counted within each group of texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = shared.value
         for lang, distinct, ids in _word_groups(batches):
-            place = _pair_hashes(lang, distinct, ids) >> np.uint64(64 - bits)
-            goes_on = (marks[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
-            goes_on &= (ids[:-1] > 0) & (ids[1:] > 0)
-            goes_on = np.append(goes_on, np.zeros(LONGEST, bool))
-            # Words that no frequent pair follows are windows of one word.
-            single = np.bincount(ids[(ids > 0) & ~goes_on[: len(ids)]], minlength=len(distinct))
-            start = np.flatnonzero(goes_on)
+            steps = [np.append(fits, np.zeros(2 * LONGEST, bool)) for fits in shared.value.apply(lang, distinct, ids)[0]]
+            start = np.flatnonzero(steps[0])
+            single = np.bincount(ids[(ids > 0) & ~steps[0][: len(ids)]], minlength=len(distinct))
             columns, rank, open_ = [ids[start]], ids[start], np.ones(len(start), bool)
             for step in range(1, LONGEST):
-                open_ = open_ & goes_on[start + step - 1]
+                size = min(step - 1, len(steps) - 1)  # the longest known window that ends with this word
+                open_ = open_ & steps[size][start + step - 1 - size]
                 columns.append(np.where(open_, ids[np.minimum(start + step, len(ids) - 1)], 0))
                 _, rank = np.unique(rank * len(distinct) + columns[-1], return_inverse=True)
             _, first, n = np.unique(rank, return_index=True, return_counts=True)
@@ -126,7 +143,10 @@ def phrase_counts(texts: DataFrame, least: int, bits: int = 26) -> DataFrame:
 
     ``texts`` has lang (not null) and text. Written to the checkpoint folder.
     """
-    windows = lead_windows(texts, _frequent_pairs(texts, least, bits), bits)
+    known = WindowFilter(bits)
+    for _ in range(_FILTERED_SIZES):
+        known.add_size(texts, least)
+    windows = lead_windows(texts, known)
     rolled = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     # A roll-up to k words has level 2**(5 - k) - 1. Its last word is null if the windows ended before.
     size = sum((F.when(F.col("level") < (1 << (LONGEST - k)), 1).otherwise(0) for k in range(1, LONGEST + 1)), F.lit(0))
