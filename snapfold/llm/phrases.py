@@ -147,7 +147,9 @@ def phrase_counts(texts: DataFrame, least: int, bits: int = 26) -> DataFrame:
     for _ in range(_FILTERED_SIZES):
         known.add_size(texts, least)
     windows = lead_windows(texts, known)
-    rolled = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+    # Equal windows meet before the roll-up, which copies every row once per size.
+    distinct = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
+    rolled = distinct.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     # A roll-up to k words has level 2**(5 - k) - 1. Its last word is null if the windows ended before.
     size = sum((F.when(F.col("level") < (1 << (LONGEST - k)), 1).otherwise(0) for k in range(1, LONGEST + 1)), F.lit(0))
     return (
