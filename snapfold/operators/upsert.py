@@ -86,3 +86,57 @@ def upsert_by_key(
     )
     appended = batch.filter(F.col(key).isNull()).select(*columns)
     return stored.unionByName(inserted).unionByName(appended)
+
+
+def fold_by_arrival(
+    target: DataFrame,
+    arrivals: DataFrame,
+    batch: DataFrame,
+    order_by: list[str] | None = None,
+    key: str = schemas.KEY,
+    kept: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """``upsert_by_key`` for batches that may come in any order; returns the table and its new ``arrivals``.
+
+    ``arrivals`` holds, for each key that some batch has touched, the arrival
+    (a struct of the ``order_by`` columns) of its ``last`` applied record and of
+    the one that ``named`` it. The latter is NULL for keys that the table had
+    before any batch. A record older than ``last`` changes no measures, and one
+    older than ``named`` gives its names. So any split of the same records over
+    batches ends in the same table. Records with a NULL key are appended.
+    """
+    order_by = order_by or schemas.ARRIVAL_ORDER
+    kept = kept if kept is not None else schemas.KEPT_ON_UPDATE
+    columns = target.columns
+    updated = [c for c in columns if c != key and c not in kept]
+    arrival = F.struct(*order_by)
+
+    per_key = (
+        batch.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.min_by(F.struct(*kept), arrival).alias("_first"),
+            F.min(arrival).alias("_first_at"),
+            F.max_by(F.struct(*updated), arrival).alias("_last"),
+            F.max(arrival).alias("_last_at"),
+        )
+    )
+    stored_keys = target.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_stored", F.lit(True))
+    touched = per_key.join(arrivals, key, "left").join(stored_keys, key, "left").checkpoint()
+
+    newer = F.col("last").isNull() | (F.col("_last_at") > F.col("last"))
+    renames = F.col("_first_at") < F.col("named")
+    changes = touched.select(key, F.when(newer, F.col("_last")).alias("_last"), F.when(renames, F.col("_first")).alias("_first"))
+    stored = target.join(changes, key, "left").select(
+        *[
+            F.col(c) if c == key else F.when(F.col(source).isNotNull(), F.col(source)[c]).otherwise(F.col(c)).alias(c)
+            for c, source in ((c, "_first" if c in kept else "_last") for c in columns)
+        ]
+    )
+    new = F.col("_stored").isNull()
+    inserted = touched.filter(new).select(*[F.col(key) if c == key else F.col("_first" if c in kept else "_last")[c].alias(c) for c in columns])
+    appended = batch.filter(F.col(key).isNull()).select(*columns)
+
+    named = F.when(new, F.col("_first_at")).when(F.col("named").isNotNull(), F.least("named", "_first_at"))
+    seen = touched.select(key, named.alias("named"), F.greatest("last", "_last_at").alias("last"))
+    return stored.unionByName(inserted).unionByName(appended), arrivals.join(touched.select(key), key, "left_anti").unionByName(seen)

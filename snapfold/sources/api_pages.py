@@ -33,7 +33,7 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
 
 
 # JSON as the standard has it.
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _is_whole_json(trimmed: Column) -> Column:

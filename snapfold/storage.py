@@ -18,7 +18,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("format", T.StringType()),
         T.StructField("committed_at", T.StringType()),
         T.StructField("stream", T.StringType()),
+        T.StructField("metrics", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -121,17 +122,20 @@ class VersionedTable:
         options: dict | None = None,
         extras: dict[str, DataFrame] | None = None,
         stream: str | None = None,
+        metrics: dict[str, int] | None = None,
     ) -> str:
         """Write ``df`` as the next version and commit it; returns its folder.
 
         ``extras`` are side datasets committed together with the version
         (stored as Parquet next to the data). A streaming write names its
-        ``stream``, since batch numbers only count within one.
+        ``stream``, since batch numbers only count within one. The commit record
+        keeps ``metrics`` and the number of ``rows``, counted while they are written.
         """
         last = self.latest()
         version = (last["version"] if last else 0) + 1
         folder = f"{self.root}/versions/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.format(fmt).options(**(options or {})).save(f"{folder}/data")
+        counted = Observation()
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.format(fmt).options(**(options or {})).save(f"{folder}/data")
         for name, extra in (extras or {}).items():
             extra.write.parquet(f"{folder}/{name}")
         record = (
@@ -141,6 +145,7 @@ class VersionedTable:
             fmt,
             _dt.datetime.now(_dt.timezone.utc).isoformat(),
             stream,
+            {**(metrics or {}), **counted.get},
         )
         self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode(
             "append"

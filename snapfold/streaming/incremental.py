@@ -1,17 +1,21 @@
 """Streaming ingest: fold each landed snapshot file into the current-state table.
 
 Landed files are read as a file stream with a declared schema. Each
-micro-batch (one or more files) is folded into the latest committed table
-with the same upsert as the batch job, in arrival order (landed_at, then
-batch_file, then position), and committed as a new table version.
+micro-batch (one or more files) is folded into the latest committed table and
+committed as a new table version. Spark doesn't promise to hand files over in
+arrival order (landed_at, then batch_file, then position), so every version
+keeps, per id, the arrival of the last record applied and of the one that
+named it. A record that comes late to the stream but landed earlier overwrites
+nothing, and the table doesn't depend on how files fall into micro-batches.
 
 Exactly-once application: ``foreachBatch`` may run a batch again after a
 failure, so every version records the stream and micro-batch that produced it,
-and the records it applied. A batch that the same stream already committed is
-skipped. A record applied before, by any stream, is dropped, so a file landed
-twice counts once, and a file split over micro-batches is applied whole. Batch
-jobs may write the same table in between. The state is the table itself; no
-state store is needed, and no watermark, since keys never expire.
+and which records have been applied so far. A batch that the same stream
+already committed is skipped. A record applied before, by any stream, is
+dropped, so a file landed twice counts once, and a file split over
+micro-batches is applied whole. Batch jobs may write the same table in between.
+The state is the table itself; no state store is needed, and no watermark,
+since keys never expire.
 """
 
 from __future__ import annotations
@@ -23,15 +27,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapfold import schemas, storage
 from snapfold.functions import format_iso_fixed
-from snapfold.operators.upsert import upsert_by_key
+from snapfold.operators.upsert import fold_by_arrival
 from snapfold.plans import common
 from snapfold.sources.api_pages import parse_api_pages, records_of
 from snapfold.sources.tables import table_path
 
-# Landed records that a version applied, kept with it.
+# Records applied up to a version: bit ``position % 64`` of ``seen`` in block ``position // 64``.
 _APPLIED_SCHEMA = T.StructType(
-    [T.StructField("batch_file", T.StringType()), T.StructField("position", T.IntegerType())]
+    [
+        T.StructField("batch_file", T.StringType()),
+        T.StructField("block", T.IntegerType()),
+        T.StructField("seen", T.LongType()),
+    ]
 )
+_ARRIVAL = T.StructType([T.StructField("landed_at", T.TimestampType()), T.StructField("batch_file", T.StringType()), T.StructField("position", T.IntegerType())])
+# Per id: arrival of the record that named it and of the last one applied.
+_ARRIVALS_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("named", _ARRIVAL), T.StructField("last", _ARRIVAL)])
 # Landed files folded at a time unless a caller sets another number.
 FILES_PER_TRIGGER = 1000
 
@@ -56,7 +67,7 @@ def stream_commits(table: storage.VersionedTable) -> list[dict]:
 
 
 def _kept_with(table: storage.VersionedTable, commits: list[dict], name: str, schema: T.StructType) -> DataFrame:
-    """A side dataset of all given versions together."""
+    """A side dataset of all given versions together; empty without versions."""
     paths = [f"{c['path']}/{name}" for c in commits]
     reader = table.spark.read.schema(schema)
     return reader.parquet(*paths) if paths else table.spark.createDataFrame([], schema)
@@ -88,14 +99,29 @@ def apply_batch(
     if rejected is None:
         rejected = table.spark.createDataFrame([], QUARANTINE_SCHEMA)
 
-    record_key = _APPLIED_SCHEMA.fieldNames()
-    fresh = records.dropDuplicates(record_key).join(
-        _kept_with(table, commits, "applied", _APPLIED_SCHEMA), record_key, "left_anti"
+    applied = _kept_with(table, commits[-1:], "applied", _APPLIED_SCHEMA)
+    arrivals = _kept_with(table, commits[-1:], "arrivals", _ARRIVALS_SCHEMA)
+    block, bit = F.floor(F.col("position") / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("position", F.lit(64)))
+    fresh = (
+        records.dropDuplicates(["batch_file", "position"])
+        .withColumns({"block": block, "_bit": bit})
+        .join(applied, ["batch_file", "block"], "left")
+        .where(F.coalesce(F.col("seen").bitwiseAND(F.col("_bit")), F.lit(0)) == 0)
+        .drop("seen")
+        .checkpoint()
     )
+    new = fresh.groupBy("batch_file", "block").agg(F.bit_or("_bit").alias("seen"))
+    files = fresh.select("batch_file").distinct().join(applied, "batch_file", "left_anti")
+    metrics = {"records": fresh.count(), "files": files.count()}
+
     batch = common.landed_batch(fresh).withColumn("ingested_at", format_iso_fixed("landed_at"))
-    updated = upsert_by_key(current, batch).select(*schemas.RAW_COLUMNS)
-    extras = {"applied": fresh.select(*record_key), "quarantine": rejected.select(*QUARANTINE_SCHEMA.fieldNames())}
-    table.write(updated, batch_id=batch_id, extras=extras, stream=stream)
+    updated, arrivals = fold_by_arrival(current, arrivals, batch)
+    extras = {
+        "applied": applied.unionByName(new).groupBy("batch_file", "block").agg(F.bit_or("seen").alias("seen")),
+        "arrivals": arrivals,
+        "quarantine": rejected.select(*QUARANTINE_SCHEMA.fieldNames()),
+    }
+    table.write(updated.select(*schemas.RAW_COLUMNS), batch_id=batch_id, extras=extras, stream=stream, metrics=metrics)
     return True
 
 
@@ -108,23 +134,14 @@ def stream_versions(table: storage.VersionedTable) -> DataFrame:
     """One row per streaming batch that applied records.
 
     Columns: batch_id, version, files (first applied in this batch), records
-    applied, and table_rows after it.
+    applied, and table_rows after it. All come from the table's commit log.
     """
-    commits = stream_commits(table)
-    rows = [(c["batch_id"], c["version"], c["path"].rsplit("/", 1)[-1]) for c in commits]
-    versions = table.spark.createDataFrame(rows, "batch_id bigint, version bigint, folder string")
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/versions/([^/]+)/", 1).alias("folder")
-    applied = _kept_with(table, commits, "applied", _APPLIED_SCHEMA)
-    if not commits:
-        return versions.selectExpr("batch_id", "version", "0L as files", "0L as records", "0L as table_rows")
-    applied = applied.select("batch_file", folder).groupBy("batch_file", "folder").count().join(F.broadcast(versions), "folder")
-    files = applied.groupBy("batch_file").agg(F.min("version").alias("version")).groupBy("version").agg(F.count("*").alias("files"))
-    records = applied.groupBy("version").agg(F.sum("count").alias("records"))
-    sizes = _kept_with(table, commits, "data", schemas.RAW_SCHEMA).groupBy(folder).agg(F.count("*").alias("table_rows"))
-    return (
-        versions.join(records, "version").join(files, "version", "left").join(sizes, "folder", "left")
-        .select("batch_id", "version", F.coalesce("files", F.lit(0)).alias("files"), "records", F.coalesce("table_rows", F.lit(0)).alias("table_rows"))
-    )
+    rows = [
+        (c["batch_id"], c["version"], c["metrics"]["files"], c["metrics"]["records"], c["metrics"]["rows"])
+        for c in stream_commits(table)
+        if c["metrics"]["records"]
+    ]
+    return table.spark.createDataFrame(rows, "batch_id long, version long, files long, records long, table_rows long")
 
 
 def start_incremental_ingest(

@@ -17,6 +17,10 @@ from snapfold.sources.api_pages import rejected_pages
 from snapfold.sources.lookups import decode_html_entities
 
 BODIES = {
+    '[{"current_price":NaN}]': "invalid",
+    '[{"current_price":-Infinity}]': "invalid",
+    '{"a":NaN}': "invalid",
+    '[{"name":"NaN"}]': "ok",
     ' [{"id": "a"}] ': "ok", "[]": "ok", '[{"id": "a", "roi": {"x": [1, "]"]}}, {}]': "ok", '[{"id": "a"}] trailing': "invalid",
     '[{"id": "a"}][{"id": "b"}]': "invalid", '[{"id": "a"}], [{"id": "b"}]': "invalid", '[{"id": "a"}]]': "invalid", "[null]": "invalid",
     '[{"id": "a"}, null]': "invalid", '[{"id": "a"}, 3]': "invalid", "[[]]": "invalid", '[{"id": "a"': "invalid", "": "invalid", "null": "invalid",

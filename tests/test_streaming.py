@@ -8,6 +8,7 @@ import os
 import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapfold import schemas, storage
@@ -158,6 +159,30 @@ def test_a_file_split_over_micro_batches_is_applied_whole(spark, scratch_dir):
     assert [r[2:] for r in found] == [(1, 25, 25), (0, 15, 40)]
 
 
+@pytest.mark.parametrize("split", ["shuffled", "reversed"])
+def test_the_table_does_not_depend_on_how_records_are_grouped(spark, scratch_dir, data_dir, split):
+    """Part files out of arrival order, one at a time and with a restart, give the batch job's rows."""
+    from snapfold.plans import common
+
+    source, landing = f"{data_dir}/sf0.001", f"{scratch_dir}/landing"
+    initial = common.coins(spark, source)
+    records = common.snapshots(spark, source)
+    order = F.xxhash64("batch_file", "position") if split == "shuffled" else -F.unix_micros("landed_at")
+    parts = records.withColumn("part", F.ntile(5).over(Window.orderBy(order))).cache()
+    for part in (1, 2, 3, 4, 5):
+        if part == 4:  # stop after three files, then go on
+            run_incremental_ingest(spark, landing, f"{scratch_dir}/t", initial, f"{scratch_dir}/cp", files_per_trigger=1)
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(landing)
+    final = run_incremental_ingest(spark, landing, f"{scratch_dir}/t", initial, f"{scratch_dir}/cp", files_per_trigger=1)
+
+    once = records.dropDuplicates(["batch_file", "position"])
+    assert _same(final, upsert_by_key(initial, landed_batch(once).withColumn("ingested_at", format_iso_fixed("landed_at"))))
+    found = stream_versions(storage.VersionedTable(spark, f"{scratch_dir}/t")).orderBy("version").collect()
+    assert len(found) == 5 and found[-1]["table_rows"] == final.count()
+    assert sum(r["records"] for r in found) == once.count()
+    assert sum(r["files"] for r in found) == once.select("batch_file").distinct().count()
+
+
 def test_a_new_checkpoint_and_a_batch_job_in_between_lose_nothing(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
