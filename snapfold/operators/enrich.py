@@ -1,9 +1,10 @@
 """Enrichment: left lookup joins on the asset id and the investment score.
 
 Lookups are plain left equi-joins; Spark chooses broadcast or sort-merge
-from their measured size (and splits skewed keys adaptively). All joins are
-on the same key, so the base table is shuffled once and the later joins
-reuse its partitioning. Maxima for the score are scalar subqueries over the
+from their measured size. All joins are on the same key, so the base table is
+shuffled once and the later joins reuse its partitioning. Adaptive execution
+splits a key with many base rows, but not one with many lookup rows. Rows of
+such hot lookup keys are joined apart, spread over several tasks. Maxima for the score are scalar subqueries over the
 joined rows, so lookup rows that matched nothing never count.
 """
 
@@ -40,25 +41,62 @@ class Lookup:
         return self.columns[0]
 
 
-def left_lookup_join(base: DataFrame, lookup: DataFrame, columns: list[str], key: str = schemas.KEY) -> DataFrame:
+# Lookup rows of one key that a task joins at most, and how many hot keys are split.
+SPLIT_ROWS = 100_000
+_MOST_HOT = 1000
+
+
+def hot_keys(lookups: list[Lookup], key: str = schemas.KEY, split_rows: int = SPLIT_ROWS) -> dict[str, dict]:
+    """Per lookup name, its keys with over ``split_rows`` rows and into how many parts each is split.
+
+    The 1,000 most frequent ones are split, so every other key of a lookup has
+    less than a thousandth of all rows. One job counts all lookups.
+    """
+    counts = None
+    for lk in lookups:
+        ids = lk.rows.select(F.lit(lk.name).alias("name"), F.col(key).alias("key")).where(F.col(key).isNotNull())
+        counts = ids if counts is None else counts.unionByName(ids)
+    found: dict[str, dict] = {lk.name: {} for lk in lookups}
+    if counts is not None:
+        many = counts.groupBy("name", "key").count().where(F.col("count") > split_rows)
+        for r in many.orderBy(F.desc("count"), "name", "key").limit(_MOST_HOT).collect():
+            found[r["name"]][r["key"]] = -(-r["count"] // split_rows)
+    return found
+
+
+def left_lookup_join(base: DataFrame, lookup: DataFrame, columns: list[str], key: str = schemas.KEY, hot: dict | None = None) -> DataFrame:
     """Left-join ``lookup`` on ``key``, adding those of ``columns`` it has.
 
     Unmatched rows get NULLs; a key present k times in the lookup yields k
-    rows; NULL keys never match. Base columns keep their order.
+    rows; NULL keys never match. Base columns keep their order. The lookup rows
+    of ``hot`` keys (from ``hot_keys``) are dealt over the given number of
+    parts, and each part meets its own copy of the base rows.
     """
     side = select_present(lookup, columns, key)
     added = [c for c in side.columns if c != key]
     clash = set(added) & set(base.columns)
     if clash:
         raise ValueError(f"lookup columns already in the base table: {sorted(clash)}")
-    return base.join(side, key, "left").select(*base.columns, *added)
-
-
-def enrich_from_sources(base: DataFrame, lookups: list[Lookup], key: str = schemas.KEY) -> DataFrame:
-    """Left-join every lookup in order, as one lazy plan."""
+    if not hot:
+        return base.join(side, key, "left").select(*base.columns, *added)
+
+    kind = side.schema[key].dataType.simpleString()
+    parts = F.broadcast(base.sparkSession.createDataFrame(list(hot.items()), f"`{key}` {kind}, _parts int"))
+    names = parts.select(key)
+    rest = base.join(names, key, "left_anti").join(side.join(names, key, "left_anti"), key, "left")
+    # Rows are dealt out by their place in stored files, so a repeated task deals them alike.
+    stored = side.join(parts, key).checkpoint().withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.col("_parts")).cast("int"))
+    copies = base.join(parts, key).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    split = copies.drop("_parts").join(stored.drop("_parts"), [key, "_part"])
+    return rest.select(*base.columns, *added).unionByName(split.select(*base.columns, *added))
+
+
+def enrich_from_sources(base: DataFrame, lookups: list[Lookup], key: str = schemas.KEY, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Left-join every lookup in order."""
+    hot = hot_keys(lookups, key, split_rows)
     out = base
     for lookup in lookups:
-        out = left_lookup_join(out, lookup.rows, lookup.columns, key)
+        out = left_lookup_join(out, lookup.rows, lookup.columns, key, hot[lookup.name])
     return out
 
 

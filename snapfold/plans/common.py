@@ -49,9 +49,13 @@ def scan_lookup(files: DataFrame, kind: str) -> DataFrame:
 
 
 def lookups(files: DataFrame) -> list[Lookup]:
-    """The six lookup sources in join order."""
+    """The six lookup sources in join order.
+
+    Each source is parsed once and its rows are stored in the checkpoint
+    folder, where joins, checks and row counts read them.
+    """
     return [
-        Lookup(kind, scan_lookup(files, kind), schemas.lookup_columns(schema))
+        Lookup(kind, scan_lookup(files, kind).checkpoint(), schemas.lookup_columns(schema))
         for kind, schema in schemas.LOOKUP_ORDER
     ]
 

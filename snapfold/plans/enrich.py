@@ -71,10 +71,9 @@ def _enriched(spark: SparkSession, folder: str) -> tuple[DataFrame, list[E.Looku
 
 def left_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table left-joined with the risk source."""
-    risk = sources.scan_csv(_files(spark, folder, "risk"))
-    return E.left_lookup_join(
-        _cleaned(spark, folder), risk, schemas.lookup_columns(schemas.RISK_SCHEMA)
-    )
+    columns = schemas.lookup_columns(schemas.RISK_SCHEMA)
+    risk = E.Lookup("risk", sources.scan_csv(_files(spark, folder, "risk")).checkpoint(), columns)
+    return E.left_lookup_join(_cleaned(spark, folder), risk.rows, columns, hot=E.hot_keys([risk])["risk"])
 
 
 def enrich_from_sources(spark: SparkSession, folder: str) -> DataFrame:

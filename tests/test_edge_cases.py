@@ -163,9 +163,10 @@ def _plain_left_join(base_rows, lookups):
     return sorted(out, key=repr)
 
 
+@pytest.mark.parametrize("split_rows", [100, E.SPLIT_ROWS])
 @pytest.mark.parametrize("hot_first", [False, True])
-def test_lookup_joins_with_a_hot_id_match_plain_left_joins(spark, hot_first):
-    """A hot lookup id, with skew handling on and tiny partitions, still gives exact left joins."""
+def test_lookup_joins_with_a_hot_id_match_plain_left_joins(spark, hot_first, split_rows):
+    """A hot lookup id, split or with skew handling on and tiny partitions, still gives exact left joins."""
     base_rows = [(f"k{i}", i) for i in range(40)] + [("k0", 99), (None, 7), (None, 8)]
     base = spark.createDataFrame(base_rows, "id string, n int").repartition(4)
     # One id holds a third of the first lookup's rows; ids without rows and NULL ids on both sides.
@@ -185,7 +186,7 @@ def test_lookup_joins_with_a_hot_id_match_plain_left_joins(spark, hot_first):
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
-        joined = E.enrich_from_sources(base, lookups)
+        joined = E.enrich_from_sources(base, lookups, split_rows=split_rows)
         added = ["risk_score", "tag", "w"] if hot_first else ["tag", "w", "risk_score"]
         assert joined.columns == ["id", "n", *added]
         got = sorted((tuple(r) for r in joined.collect()), key=repr)
@@ -195,6 +196,26 @@ def test_lookup_joins_with_a_hot_id_match_plain_left_joins(spark, hot_first):
     assert got == _plain_left_join(base_rows, [risk_rows, tags] if hot_first else [tags, risk_rows])
 
 
+def test_rows_of_a_hot_lookup_id_are_spread_over_tasks(spark):
+    """Half of the lookup rows have one id, and all of them are equal; the result is found in many partitions."""
+    rows = [("hot", 1.0)] * 2000 + [(f"k{i}", 2.0) for i in range(2000)]
+    lookup = E.Lookup("risk", spark.createDataFrame(rows, "id string, risk_score double"), ["risk_score"])
+    base = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "id string, n int")
+    assert E.hot_keys([lookup], split_rows=100) == {"risk": {"hot": 20}}
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        joined = E.enrich_from_sources(base, [lookup], split_rows=100)
+        tasks = joined.where("id = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 4000
+    assert len(tasks) >= 4 and max(r["count"] for r in tasks) < 2000
+
+
 def test_coverage_counts_first_column_non_null(spark):
     base = spark.createDataFrame([("a",), ("b",)], "id string")
     lookup = spark.createDataFrame([("a", None, 1.0), ("b", 2.0, 1.0), ("z", 5.0, 1.0)], "id string, risk_score double, beta double")

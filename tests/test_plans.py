@@ -42,10 +42,12 @@ def test_cleaning_and_upsert_run_without_python(spark, tables):
 
 def test_only_the_workbook_scan_uses_python(spark, tables):
     files = common.lookup_files(spark, tables)
-    joined = E.enrich_from_sources(C.clean_table(common.coins(spark, tables)), common.lookups(files))
-    plan = _plan(joined)
-    assert "MapInPandas" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    for kind in common.SCANNERS:
+        plan = _plan(common.scan_lookup(files, kind))
+        assert ("MapIn" in plan) == (kind == "project")
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    plan = _plan(E.enrich_from_sources(C.clean_table(common.coins(spark, tables)), common.lookups(files)))
+    assert "MapIn" not in plan and "EvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     scored, _ = enriched_plan(C.clean_table(common.coins(spark, tables)), files)
     assert "MapInPandas" not in _plan(scored)
