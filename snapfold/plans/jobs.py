@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapfold import schemas, storage
 from snapfold.operators import audit as A
@@ -21,6 +22,8 @@ from snapfold.operators import rank as R
 from snapfold.operators import upsert as U
 from snapfold.plans import common
 from snapfold.sources.api_pages import parse_api_pages, records_of, scan_api_pages
+from snapfold.sources.large_csv import read_large_csv
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -96,6 +99,12 @@ def run_ingest(
     return table
 
 
+def run_archive_import(warehouse: Warehouse, path: str, schema: T.StructType) -> DataFrame:
+    """Load landed CSV archives, each of any size, as the ``archive`` table."""
+    warehouse.table("archive").write(read_large_csv(warehouse.spark, path, schema))
+    return warehouse.table("archive").read(schema)
+
+
 def run_clean(warehouse: Warehouse, raw: DataFrame, approx: bool = False) -> DataFrame:
     """Clean the stored table; write the table, its rank-sorted CSV export and the audit."""
     steps = C.clean_steps(raw, approx=approx)

@@ -317,22 +317,35 @@ def repeat_spanning_cells(rows: Column) -> Column:
     return F.when(spanning, F.aggregate(F.transform(rows, own_cells), start, add, lambda s: s["rows"])).otherwise(rows)
 
 
+def first_table(body: Column) -> Column:
+    """What the first ``<table>`` holds, without the tables inside its cells; NULL unless it ends.
+
+    The page is cut at every tag that opens or closes a table, and the depth is
+    counted from one cut to the next.
+    """
+    pieces = F.filter(F.split(body, r"(?i)(?=</?table\b)"), lambda p: p.rlike(r"(?i)^</?table\b"))
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = F.when(state["depth"] < 0, -1).when(piece.startswith("</"), F.when(state["depth"] == 1, -1).otherwise(state["depth"] - 1)).otherwise(state["depth"] + 1)
+        own = F.array(F.regexp_replace(piece, r"(?i)^</?table\b[^>]*>", ""))
+        return F.struct(depth.alias("depth"), F.when(depth == 1, F.concat(state["kept"], own)).otherwise(state["kept"]).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+    outer = F.aggregate(pieces, start, step, lambda s: F.when(s["depth"] < 0, F.array_join(s["kept"], "")))
+    plain = F.regexp_extract(body, r"(?is)<table\b[^>]*>(.*?)</table\s*>", 1)
+    return F.when(plain.rlike(r"(?i)<table\b"), outer).otherwise(plain)
+
+
 def html_first_table_rows(files: DataFrame) -> DataFrame:
     """Body rows of the first ``<table>`` of each page, as header/cell arrays.
 
     Output: path, row_no (1-based body row), header (names from the first
     row that has ``th`` cells) and cells (the row's texts). A cell that spans
-    rows or columns counts in each of them.
+    rows or columns counts in each of them. A table inside a cell gives neither
+    rows nor columns, and is left out of the cell's text.
     """
     body = F.regexp_replace(F.col("body"), _XML_COMMENT, "")
-    table = F.regexp_extract(body, r"(?is)<table\b[^>]*>(.*?)</table\s*>", 1)
-    # A nested table is rejected rather than read wrongly.
-    checked = files.select("path", table.alias("table")).filter(
-        F.when(
-            F.col("table").rlike(r"(?i)<table\b"),
-            F.raise_error(F.concat(F.lit("nested table in "), F.col("path"))),
-        ).otherwise(F.lit(True))
-    )
+    checked = files.select("path", first_table(body).alias("table"))
     rows = F.regexp_extract_all(F.col("table"), F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
     per_page = checked.select("path", rows.alias("rows")).withColumn("rows", repeat_spanning_cells(F.col("rows")))
     # Header and body rows are computed once per page, before the explode;

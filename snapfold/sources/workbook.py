@@ -1,14 +1,18 @@
 """Workbook (XLSX) scan: the first sheet of each workbook, first row as header.
 
 An XLSX file is a zip of XML parts. Spark has no reader for it, so each
-workbook is decoded inside a ``mapInPandas`` task with the standard library
+workbook is decoded inside a ``mapInArrow`` task with the standard library
 (``zipfile`` and ``xml.etree``). Parallelism is per workbook: the files are
-spread over tasks by path before decoding.
+spread over tasks by path before decoding. A sheet is read as a stream and
+handed on some thousand rows at a time, so its length doesn't matter. Only the
+workbook's file and its distinct shared texts are in memory.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
+import math
 import posixpath
 import re
 import sys
@@ -16,11 +20,12 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from snapfold import schemas
 
@@ -30,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_BATCH_ROWS = 10_000
 _CELL_REF = re.compile(r"^([A-Za-z]+)(\d*)$")
 
 
@@ -53,7 +59,21 @@ def _text_of(element) -> str:
     return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
 
 
-def first_sheet_rows(data: bytes) -> list[list[str | None]]:
+def _elements(z: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """Every element ``name`` of a part, forgotten after use."""
+    with z.open(part) as stream:
+        parents: list[ElementTree.Element] = []
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == _MAIN + name:
+                yield element
+                parents[-1].remove(element)
+
+
+def first_sheet_rows(data: bytes) -> Iterator[list[str | None]]:
     """Cell texts of the workbook's first sheet, row by row, placed by reference.
 
     The first sheet is the first ``<sheet>`` of ``workbook.xml`` resolved
@@ -78,11 +98,9 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
             "xl/sharedStrings.xml",
         )
         if shared_part in names:
-            sst = ElementTree.fromstring(z.read(shared_part))
-            shared = [_text_of(si) for si in sst.iter(f"{_MAIN}si")]
+            shared = [_text_of(si) for si in _elements(z, shared_part, "si")]
 
-        rows: list[list[str | None]] = []
-        for row in ElementTree.fromstring(z.read(sheet_part)).iter(f"{_MAIN}row"):
+        for row in _elements(z, sheet_part, "row"):
             cells: dict[int, str | None] = {}
             last = -1
             for c in row.iter(f"{_MAIN}c"):
@@ -104,57 +122,49 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
                     value = v.text
                 cells[idx] = value
             width = max(cells) + 1 if cells else 0
-            rows.append([cells.get(i) for i in range(width)])
-        return rows
+            yield [cells.get(i) for i in range(width)]
 
 
-def _as_int(text: str | None) -> int | None:
-    if text is None:
-        return None
+def _typed(text: str | None, kind: T.DataType) -> str | float | int | None:
+    """A cell's text as a value of ``kind``; None when it is no such value."""
+    if text is None or isinstance(kind, T.StringType):
+        return text
     try:
         number = float(text)
     except ValueError:
         return None
-    if number != number or number in (float("inf"), float("-inf")) or number != int(number):
+    if not math.isfinite(number):
         return None
-    return int(number)
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        return number
+    whole = int(text) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", text) else int(number)
+    fits = abs(whole) < 1 << (31 if isinstance(kind, T.IntegerType) else 63)
+    return whole if fits and number == int(number) else None
 
 
-def workbook_records(data: bytes, schema: T.StructType) -> dict[str, list]:
-    """Decode one workbook into columns of ``schema``, mapped by header name."""
+def workbook_records(data: bytes, schema: T.StructType) -> Iterator[pa.RecordBatch]:
+    """Decode one workbook into batches with the columns of ``schema``, mapped by header name."""
     rows = first_sheet_rows(data)
-    out: dict[str, list] = {f.name: [] for f in schema.fields}
-    if not rows:
-        return out
-    header = {name: i for i, name in reversed(list(enumerate(rows[0]))) if name is not None}
-    for row in rows[1:]:
-        for f in schema.fields:
-            i = header.get(f.name)
-            text = row[i] if i is not None and i < len(row) else None
-            if isinstance(f.dataType, T.StringType):
-                out[f.name].append(text)
-            else:
-                out[f.name].append(_as_int(text))
-    return out
-
-
-def _pandas_frame(columns: dict[str, list], schema: T.StructType) -> pd.DataFrame:
-    frame = {}
-    for f in schema.fields:
-        dtype = "string" if isinstance(f.dataType, T.StringType) else "Int64"
-        frame[f.name] = pd.array(columns[f.name], dtype=dtype)
-    return pd.DataFrame(frame)
+    header = {name: i for i, name in reversed(list(enumerate(next(rows, [])))) if name is not None}
+    places = [(header.get(f.name, 1 << 30), f.dataType) for f in schema.fields]
+    while some := list(itertools.islice(rows, _BATCH_ROWS)):
+        columns = [[_typed(row[i], kind) if i < len(row) else None for row in some] for i, kind in places]
+        arrow = to_arrow_schema(schema)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
 
 def scan_xlsx(files: DataFrame, schema: T.StructType = schemas.PROJECT_SCHEMA) -> DataFrame:
-    """First-sheet rows of every workbook in ``payload``, typed by ``schema``."""
+    """First-sheet rows of every workbook in ``payload``, typed by ``schema``.
+
+    Double columns keep decimals. Whole-number columns take cells that hold a
+    whole number of their size, and other cells are NULL.
+    """
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data in batch["payload"]:
-                if data is None:
-                    continue
-                yield _pandas_frame(workbook_records(bytes(data), schema), schema)
+            for data in batch.column("payload"):
+                if data.is_valid:
+                    yield from workbook_records(data.as_py(), schema)
 
     spread = files.select("path", "payload").repartition(F.col("path"))
-    return spread.mapInPandas(decode, schema)
+    return spread.mapInArrow(decode, schema)

@@ -332,10 +332,9 @@ def test_csv_quoted_fields_may_span_lines(spark):
     assert rows == [("multi\nline id", 1.5, None, None, None), ("b", 2.0, None, None, None)]
 
 
-def test_html_rejects_nested_tables(spark):
-    nested = "<table><tr><th>id</th></tr><tr><td><table><tr><td>x</td></tr></table></td></tr></table>"
-    with pytest.raises(Exception, match="nested table"):
-        sources.scan_html_table(_files(spark, "l.html", nested)).collect()
+def test_html_reads_rows_around_nested_tables(spark):
+    nested = "<table><tr><th>id</th></tr><tr><td>a<table><tr><td>x</td></tr></table></td></tr></table>"
+    assert [r["id"] for r in sources.scan_html_table(_files(spark, "l.html", nested)).collect()] == ["a"]
 
 
 def test_html_spanning_cells_count_wherever_they_reach(spark):

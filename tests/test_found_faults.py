@@ -12,7 +12,7 @@ from snapfold import schemas
 from snapfold.operators.enrich import max_normalize
 from snapfold.operators.keys import renamed_assets
 from snapfold.operators.upsert import upsert_by_key
-from snapfold.sources import scan_api_pages, scan_csv, validate_api_pages
+from snapfold.sources import scan_api_pages, scan_csv, scan_html_table, validate_api_pages
 from snapfold.sources.api_pages import rejected_pages
 from snapfold.sources.lookups import decode_html_entities
 
@@ -74,3 +74,22 @@ def test_an_upsert_reduces_its_batch_once(spark):
     batch = empty.withColumns({"landed_at": F.current_timestamp(), "batch_file": F.lit("f"), "position": F.lit(0)})
     plan = upsert_by_key(empty, batch)._jdf.queryExecution().optimizedPlan().toString()
     assert "min_by" not in plan and "max_by" not in plan
+
+
+def test_tables_inside_cells_stay_there(spark):
+    """Inner tables give no rows, whatever surrounds them and however deep they are."""
+    inner = "<TABLE class='x'><tr><th>id</th></tr><tr><td>wrong{}</td></tr></TABLE>"
+    row = "<tr><td>a{n}" + inner.format(inner.format("")) + "</td><td>{n}</td></tr>"
+    header = "<tr><th>id</th><th>listed_exchanges</th></tr>"
+    pages = {
+        "nested": f"<p>x</p><table>{header}{row.format(n=1)}{row.format(n=2)}</table><table><tr><td>late</td></tr></table>",
+        "plain": f"<table>{header}<tr><td>b</td><td>3</td></tr></table>" + inner,
+        "open": f"<table>{header}" + row.format(n=4),
+    }
+    found = scan_html_table(spark.createDataFrame(list(pages.items()), "path string, body string")).select("id", "listed_exchanges").collect()
+    assert sorted(map(tuple, found)) == [("a1", 1), ("a2", 2), ("b", 3)]
+
+
+def test_an_unfinished_table_with_tables_inside_has_no_rows(spark):
+    page = "<table><tr><th>id</th></tr><tr><td><table><tr><td>x</td></tr></table>"
+    assert scan_html_table(spark.createDataFrame([("p", page)], "path string, body string")).count() == 0
