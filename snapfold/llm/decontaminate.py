@@ -19,7 +19,7 @@ from snapfold.llm.text import HashIndex, as_bytes, hashed_words
 
 # Benchmark text held by a task at a time. Larger benchmarks are joined in
 # several blocks, one after the other.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 8_000_000
 # Candidate places verified at once.
 _CHUNK = 200_000
 
@@ -116,25 +116,36 @@ def find_passages(
     rows with the same item id count as one item. Items without an id are
     searched too: their words count in n_hit, but ``items`` cannot name them.
     A benchmark beyond ``BLOCK_CHARS`` characters is searched in blocks chosen
-    by a hash of id and text, and the documents are checkpointed between blocks.
+    by a hash of id and text. Each block reads the documents again, and only
+    what it finds is stored.
     """
     usable = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).where("text is not null")
     size = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = size // BLOCK_CHARS + 1
-    parts = [f"{out}_{i}" for i in range(n_blocks)]
-    for i, part in enumerate(parts):
+
+    def search(i: int) -> Column:
         rows = usable.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == i).collect()
         items = sorted(((r["item"], r["text"].encode()) for r in rows), key=lambda x: (x[0] or "", x[1]))
-        docs = docs.withColumn(part, _search(WindowIndex(items, window))(F.col(text)))
-        if n_blocks > 1:
-            docs = docs.checkpoint()
-    spans = F.flatten(F.array(*[F.col(p)["spans"] for p in parts]))
-    return docs.withColumn(
-        out,
-        F.struct(
-            F.col(parts[0])["n_words"].alias("n_words"),
-            _words_inside(spans).alias("n_hit"),
-            spans.alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(p)["items"] for p in parts])))).alias("items"),
-        ),
-    ).drop(*parts)
+        return _search(WindowIndex(items, window))(F.col(text))
+
+    if n_blocks == 1:
+        found, hits = docs.withColumn(out, search(0)), F.col(out)
+    else:
+        columns, row = docs.columns, f"{out}_row"
+        numbered = docs.withColumn(row, F.monotonically_increasing_id()).checkpoint()
+        parts = None
+        for i in range(n_blocks):
+            part = numbered.select(row, search(i).alias("_part"))
+            # The first block gives every row's words, the others only rows with hits.
+            part = (part if i == 0 else part.where(F.size("_part.spans") > 0)).checkpoint()
+            parts = part if parts is None else parts.unionByName(part)
+        merged = parts.groupBy(row).agg(
+            F.struct(
+                F.max("_part.n_words").alias("n_words"),
+                F.flatten(F.collect_list("_part.spans")).alias("spans"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_list("_part.items")))).alias("items"),
+            ).alias(out)
+        )
+        found, hits = numbered.drop(out).join(merged, row).select(*[c for c in columns if c != out], out), F.col(out)
+    counted = F.struct(hits["n_words"].alias("n_words"), _words_inside(hits["spans"]).alias("n_hit"), hits["spans"].alias("spans"), hits["items"].alias("items"))
+    return found.withColumn(out, counted)

@@ -88,6 +88,16 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     return low
 
 
+def common_prefix(a: str, b: str) -> int:
+    """How many characters two texts share from the start, of any length: block by block."""
+    for at in range(0, min(len(a), len(b)), BLOCK):
+        blocks = [PrefixHashes(_codes(x[at : at + BLOCK])) for x in (a, b)]
+        same = common_extension(blocks[0], 0, blocks[1], 0)
+        if same < BLOCK:
+            return at + same
+    return min(len(a), len(b))
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     """Distinct values, ascending."""
     values = np.sort(values)
@@ -171,7 +181,8 @@ def with_next(docs: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 FIELDS = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, "
+    "same_start long"
 )
 
 
@@ -181,7 +192,9 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
     The last third of a text (rounded down) is replaced by as many first
     characters of the next document in descending key order, or by all it
     has. ``near_edited`` and ``near_next`` compare a text's fingerprint with
-    the edited text's and the next document's. Null texts count as empty,
+    the edited text's and the next document's. ``same_start`` is how many
+    characters the text and the edited one have in common from the start, so it
+    tells where the edit begins to show. Null texts count as empty,
     rows without a key are left out, and a lone document is its own next.
     """
     import hashlib
@@ -198,7 +211,7 @@ def compare_with_next(docs: DataFrame, key: str = "doc_id", text: str = "text")
                     edited = kept + value[: len(held[1]) // 3]
                     changed = fingerprint(edited)
                     digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-                    out.append((held[0], len(held[1]), digest, as_text(held[4]), as_text(changed), likeness(held[4], changed), likeness(held[4], found[4])))
+                    out.append((held[0], len(held[1]), digest, as_text(held[4]), as_text(changed), likeness(held[4], changed), likeness(held[4], found[4]), common_prefix(held[1], edited)))
                 held = found
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], [f.split()[0] for f in FIELDS.split(", ")])

@@ -39,17 +39,22 @@ def _symbols() -> np.ndarray:
     return out
 
 
-def windows(data: bytes, symbols: np.ndarray, most: int | None = None) -> np.ndarray:
+def windows(data: bytes, symbols: np.ndarray) -> np.ndarray:
     """A text's windows as symbols (n, WINDOW), the last one filled up with separators."""
     codes = symbols[np.frombuffer(data, np.uint8)]
     count = max(1, -(-len(codes) // WINDOW))
     out = np.zeros((count, WINDOW), np.int64)
     out.ravel()[: len(codes)] = codes
-    if most and count > most:  # for training: spread over the text
-        out = out[np.linspace(0, count - 2, most).astype(int)]
     return out
 
 
+def _spread_windows(data: bytes, most: int) -> bytes:
+    """Up to ``most`` whole windows from all over a text, one after the other."""
+    count = max(1, -(-len(data) // WINDOW))
+    chosen = range(count) if count <= most else np.linspace(0, count - 2, most).astype(int)
+    return b"".join(data[i * WINDOW : (i + 1) * WINDOW] for i in chosen)
+
+
 @dataclass
 class Network:
     """Filter weights by width, the output layer, and the languages it tells apart."""
@@ -82,12 +87,12 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[bytes], labels: list[str], epochs: int = 6, rate: float = 0.05, batch: int = 32, per_text: int = 3) -> Network:
-    """Train filters and output layer on windows of labelled texts by stochastic gradient descent."""
+def fit(texts: list[bytes], labels: list[str], epochs: int = 6, rate: float = 0.05, batch: int = 32) -> Network:
+    """Train filters and output layer on all windows of labelled texts by stochastic gradient descent."""
     rng = np.random.default_rng(11)
     languages = sorted(set(labels))
     symbols = _symbols()
-    found = [windows(t, symbols, per_text) for t in texts]
+    found = [windows(t, symbols) for t in texts]
     x = np.concatenate(found) if found else np.zeros((0, WINDOW), np.int64)
     y = np.repeat([languages.index(v) for v in labels], [len(f) for f in found]).astype(int)
     net = Network(
@@ -146,15 +151,20 @@ def identify(net: Network, texts: list[bytes | None]) -> tuple[list[int], list[f
     return mean.argmax(axis=1).tolist(), np.clip(mean.max(axis=1), 0, 1).tolist()
 
 
-def fit_language(rows: DataFrame, per_language: int = 1200, text: str = "text", lang: str = "lang", max_chars: int = 100_000) -> Network:
+def fit_language(rows: DataFrame, per_language: int = 1200, text: str = "text", lang: str = "lang", per_text: int = 3) -> Network:
     """Network from rows (doc_id, text, lang), about ``per_language`` of each language.
 
-    Rows without text or language and texts over ``max_chars`` are not learned from.
+    Of each text at most ``per_text`` windows reach the driver, under a kilobyte
+    by default. Rows without text or language are not learned from.
     """
+
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([_spread_windows(x, per_text) for x in as_bytes(texts)], pa.binary())
+
     sample, _ = labelled_sample(rows, lang, per_language)
-    usable = sample.where(F.length(text).between(1, max_chars))
-    got = sorted((r["doc_id"], r[lang], r[text]) for r in usable.select("doc_id", lang, text).collect())
-    return fit([t.encode() for _, _, t in got], [v for _, v, _ in got])
+    seen = sample.where(F.length(text) > 0).select("doc_id", lang, F.arrow_udf(cut, "binary")(text).alias("seen"))
+    got = sorted((r["doc_id"], r[lang], bytes(r["seen"])) for r in seen.collect())
+    return fit([t for _, _, t in got], [v for _, v, _ in got])
 
 
 def language(net: Network, text: Column) -> Column:

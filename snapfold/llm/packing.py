@@ -33,7 +33,8 @@ class WordEncoder:
 
     For a tokenizer that never joins characters across white space, lowers
     case and drops white space. Texts that could break this (text not in
-    normal form, special tokens, rare separators) go through the tokenizer.
+    normal form, special tokens, rare separators) go through the tokenizer, and
+    so do words with characters that this Python's Unicode tables don't know.
     """
 
     PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -51,6 +52,8 @@ class WordEncoder:
         self.of_word: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
+        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            return self._whole(word)
         out = []
         for piece in self.pieces.findall(word):
             ids = self.of_piece.get(piece)
@@ -60,10 +63,13 @@ class WordEncoder:
             out.append(ids)
         return b"".join(out)
 
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if "<|" in text or "Σ" in text or any(c in text for c in "\x1c\x1d\x1e\x1f") or not unicodedata.is_normalized("NFC", text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._whole(text)
         known, words = self.of_word, text.lower().split()
         try:
             return b"".join(map(known.__getitem__, words))

@@ -52,8 +52,17 @@ def records(docs: DataFrame, tokenizer: str, record: int = 2048, end_id: int = 0
 
     The texts of a task follow each other, each closed by ``end_id``, and are
     cut every record - 1 tokens. The last record of a task is filled up with
-    ``end_id``. Null texts count as empty.
+    ``end_id``. Null texts count as empty. Ids take two bytes and each record
+    ends with a zero, so the tokenizer's ids must be below 65,536 and ``end_id``
+    must be 0.
     """
+    from tokenizers import Tokenizer
+
+    if end_id != 0:
+        raise ValueError(f"records end with id 0, not {end_id}")
+    largest = max(Tokenizer.from_str(tokenizer).get_vocab().values(), default=0)
+    if largest > 65_535:
+        raise ValueError(f"token id {largest} does not fit two bytes")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard

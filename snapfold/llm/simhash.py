@@ -6,7 +6,9 @@ count by one, so the Manhattan distance of two vectors never exceeds the bit
 distance. The vector is cut into groups of segments. Two fingerprints within
 ``distance`` bits disagree in at most that many groups, so they share a grid
 cell made of the remaining groups' counts. Each fingerprint enters one cell for
-every choice of agreeing groups, and pairs within a cell are verified exactly.
+every choice of agreeing groups. Within a cell only rows whose agreeing groups
+have the same bits can be near, so cells are told apart by these bits too, and
+what is left is verified exactly. So few groups do, however many rows there are.
 Crowded cells are split over many tasks, so that no task holds one whole.
 """
 
@@ -68,14 +70,13 @@ def fingerprint(text: Column, shingle: int = 4) -> Column:
 def choose_groups(fingerprints: int, distance: int) -> int:
     """Groups of segments that keep cells small: more for more fingerprints.
 
-    Two random fingerprints agree on a two-bit segment's count with
-    probability 3/8, and on the most frequent counts with probability 1/2.
+    Two random fingerprints agree on both bits of a segment with probability
+    1/4. Eight groups do for over a trillion fingerprints.
     """
-    for groups in range(distance + 2, 17):
-        segments = 32 * (groups - distance) / groups
-        if fingerprints * 0.5**segments <= 500:
+    for groups in range(distance + 2, distance + 4):
+        if fingerprints * 0.25 ** (32 * (groups - distance) / groups) <= 500:
             return groups
-    return 16
+    return distance + 4
 
 
 def _cell_masks(groups: int, distance: int) -> np.ndarray:
@@ -152,7 +153,8 @@ def near_links(prints: DataFrame, distance: int = 4, groups: int | None = None,
                 node, bits = (part.column(c).to_numpy(zero_copy_only=False) for c in ("node", "bits"))
                 x = bits.view(np.uint64)
                 counts = (x & low) + ((x >> np.uint64(1)) & low)
-                cells = mix((counts[:, None] & masks) + salt * np.uint64(0x9E3779B97F4A7C15) + salt).ravel()
+                cells = mix((counts[:, None] & masks) + salt * np.uint64(0x9E3779B97F4A7C15) + salt)
+                cells = mix(cells + mix(x[:, None] & masks)).ravel()
                 node, bits = np.repeat(node, len(masks)), np.repeat(bits, len(masks))
                 for rows, cell in _split_cells(cells, node, crowded, chunks):
                     yield pa.RecordBatch.from_arrays([pa.array(cell.view(np.int64)), pa.array(node[rows]), pa.array(bits[rows])], ["cell", "node", "bits"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 
@@ -283,6 +284,7 @@ def test_fingerprints_compare_each_text_with_the_next(spark):
         edited = text[: len(text) - len(text) // 3] + after[: len(text) // 3]
         assert row["n_chars"] == len(text)
         assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert row["same_start"] == len(os.path.commonprefix([text, edited]))
         assert row["edited_fingerprint"] == fingerprints.as_text(fingerprints.fingerprint(edited))
         own, changed = ({t[j : j + fingerprints.SPAN] for j in range(len(t) - fingerprints.SPAN + 1)} for t in (text, edited))
         if len(text) > 200:  # within four standard deviations of the exact share
@@ -292,6 +294,13 @@ def test_fingerprints_compare_each_text_with_the_next(spark):
     assert len({r["fingerprint"] for r in found.values()}) == len(texts) - 2
 
 
+def test_common_starts_may_be_longer_than_a_block():
+    text = "abcdefg😀" * 200_000  # over a million characters
+    for same in (0, 1, fingerprints.BLOCK - 1, fingerprints.BLOCK, 1_200_001, len(text)):
+        assert fingerprints.common_prefix(text, text[:same] + "!" + text[same + 1 :]) == min(same, len(text))
+        assert fingerprints.common_prefix(text[:same], text) == same
+
+
 def test_a_lone_document_is_its_own_next(spark):
     rows = spark.createDataFrame([(5, "abcdef")], "doc_id long, text string")
     row = fingerprints.compare_with_next(rows).first()

@@ -42,6 +42,23 @@ def test_pieces_hold_the_tokenizers_ids(spark, definition):
     assert found == {i: expected_ids(definition, t) for i, t in enumerate(TEXTS)}
 
 
+def test_every_character_has_the_tokenizers_ids(definition):
+    encoder, plain = packing.WordEncoder(definition), Tokenizer.from_str(definition)
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}b {c}" for c in characters[i : i + 64]) for i in range(0, len(characters), 64)]
+    for text, expected in zip(texts, plain.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected.ids, repr(text[:20])
+
+
+def test_shards_reject_ids_that_they_cannot_hold(spark, definition):
+    with pytest.raises(ValueError, match="id 0"):
+        shards.records(documents(spark), definition, end_id=3)
+    large = Tokenizer.from_str(definition)
+    large.add_tokens([f"<made up {i}>" for i in range(20_000)])
+    with pytest.raises(ValueError, match="two bytes"):
+        shards.records(documents(spark), large.to_str())
+
+
 def test_every_piece_has_its_own_place(spark, data_dir):
     rows = queries.packed_sequences(spark, os.path.join(data_dir, "sf0.01")).collect()
     places = {}
