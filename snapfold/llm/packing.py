@@ -11,8 +11,9 @@ the emptiest sequences until they are empty.
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,19 @@ from snapfold.llm.text import worker_cache
 # Pieces packed by one task at a time.
 GROUP_PIECES = 20_000
 # Words a worker remembers the tokens of.
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
+
+
+class _Remembered(dict):
+    """Values made by a function when first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
 
 
 class WordEncoder:
@@ -48,20 +61,22 @@ class WordEncoder:
         self.pieces = regex.compile(self.PIECES)
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         self.byte_letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-        self.of_piece: dict[str, bytes] = {}
-        self.of_word: dict[str, bytes] = {}
+        self.of_piece = _Remembered(self._piece)
+        self.of_word = _Remembered(self._word)
+
+    def _piece(self, piece: str) -> bytes:
+        plain = piece.isascii() and piece.isalpha()  # such letters stand for themselves
+        found = self.model.tokenize(piece if plain else piece.encode().decode("latin-1").translate(self.byte_letters))
+        return struct.pack(f"<{len(found)}I", *[t.id for t in found])
 
     def _word(self, word: str) -> bytes:
+        if word.isalpha():
+            return self.of_piece[word]
+        if word[-1] in ".,!?;:" and word[:-1].isalpha():
+            return self.of_piece[word[:-1]] + self.of_piece[word[-1]]
         if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
             return self._whole(word)
-        out = []
-        for piece in self.pieces.findall(word):
-            ids = self.of_piece.get(piece)
-            if ids is None:
-                letters = piece.encode().decode("latin-1").translate(self.byte_letters)
-                ids = self.of_piece[piece] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.of_piece.__getitem__, self.pieces.findall(word)))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -70,18 +85,10 @@ class WordEncoder:
         """Ids as little-endian unsigned 32-bit integers."""
         if "<|" in text or "Σ" in text or any(c in text for c in "\x1c\x1d\x1e\x1f") or not unicodedata.is_normalized("NFC", text):
             return self._whole(text)
-        known, words = self.of_word, text.lower().split()
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
-        if len(known) > _CACHED_WORDS:
-            known.clear()
+        if len(self.of_word) > _CACHED_WORDS:
+            self.of_word.clear()
             self.of_piece.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.of_word.__getitem__, text.lower().split()))
 
 
 def read_tokenizer(path: str | None = None) -> str:

@@ -32,7 +32,7 @@ WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else 46 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 _STOP = re.compile(rb"\.")
 # Bytes of text that a task cuts into words at a time.
-_GROUP_BYTES = 4 << 20
+_GROUP_BYTES = 2 << 20
 # Windows of two and of three words are filtered; of longer ones few are left.
 _FILTERED_SIZES = 2
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -54,7 +54,7 @@ def _word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
         distinct, ids = np.unique(first, return_inverse=True)
         return lang, [found[i] for i in distinct], ids
 
-    for batch in batches:
+    for batch in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
         for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1))):
             for block in blocks((text or b"").translate(_PLAIN), _GROUP_BYTES, _STOP):
                 waiting.setdefault(lang, []).extend((block, b"."))
