@@ -72,9 +72,9 @@ class WindowFilter:
     window of that size sets one bit.
     """
 
-    def __init__(self, bits: int):
+    def __init__(self, bits: int, bitmaps: list[np.ndarray] | None = None):
         self.bits = bits
-        self.bitmaps: list[np.ndarray] = []
+        self.bitmaps = bitmaps or []
 
     def apply(self, lang: str, distinct: list[bytes], ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Where windows of each known size may be frequent, and hashes of the next longer ones whose parts may be."""
@@ -94,11 +94,12 @@ class WindowFilter:
 
     def add_size(self, texts: DataFrame, least: int) -> None:
         """Count the next longer windows and keep a bitmap of the frequent ones."""
-        shared = texts.sparkSession.sparkContext.broadcast(self)
+        shared, bits = texts.sparkSession.sparkContext.broadcast(self.bitmaps), self.bits  # plain arrays: executors may lack this package
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = WindowFilter(bits, shared.value)
             for group in _word_groups(batches):
-                found, n = np.unique(shared.value.apply(*group)[1], return_counts=True)
+                found, n = np.unique(known.apply(*group)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["window", "n"])
 
         frequent = texts.mapInArrow(count, "window long, n long").groupBy("window").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -112,11 +113,12 @@ class WindowFilter:
 
 def lead_windows(texts: DataFrame, known: WindowFilter) -> DataFrame:
     """(lang, w1 .. w5, n): longest windows, counted within each group of texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(known)
+    shared, bits = texts.sparkSession.sparkContext.broadcast(known.bitmaps), known.bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rare = WindowFilter(bits, shared.value)
         for lang, distinct, ids in _word_groups(batches):
-            steps = [np.append(fits, np.zeros(2 * LONGEST, bool)) for fits in shared.value.apply(lang, distinct, ids)[0]]
+            steps = [np.append(fits, np.zeros(2 * LONGEST, bool)) for fits in rare.apply(lang, distinct, ids)[0]]
             start = np.flatnonzero(steps[0])
             single = np.bincount(ids[(ids > 0) & ~steps[0][: len(ids)]], minlength=len(distinct))
             columns, rank, open_ = [ids[start]], ids[start], np.ones(len(start), bool)
