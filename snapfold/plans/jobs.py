@@ -57,10 +57,10 @@ class Warehouse:
         return storage.read_audits(self.spark, self.root)
 
 
-def stored_table(warehouse: Warehouse, initial: DataFrame) -> DataFrame:
-    """The latest committed current-state table, or ``initial`` before the first run."""
+def stored_table(warehouse: Warehouse, initial: DataFrame, touched: storage.Buckets | None = None) -> DataFrame:
+    """The latest committed current-state table (or its ``touched`` buckets), or ``initial`` before the first run."""
     if warehouse.coins.exists():
-        return warehouse.coins.read(schemas.RAW_SCHEMA)
+        return warehouse.coins.read(schemas.RAW_SCHEMA, touched=touched)
     return initial
 
 
@@ -90,9 +90,10 @@ def run_ingest(
     status = parsed.drop("parsed")
     warehouse.table("quarantine").write(status.filter(F.col("status") != "ok"))
     batch = _as_batch(records_of(parsed), run_ts)
-    current = stored_table(warehouse, initial)
+    touched = warehouse.coins.touched_by(batch)
+    current = stored_table(warehouse, initial, touched)
     updated = U.upsert_by_key(current, batch, order_by=["landed_at", "file_name", "position"])
-    warehouse.coins.write(updated.select(*schemas.RAW_COLUMNS))
+    warehouse.coins.write_touched({"data": (updated.select(*schemas.RAW_COLUMNS), touched)})
     table = warehouse.coins.read(schemas.RAW_SCHEMA)
     storage.write_csv_export(warehouse.table("sample"), R.sample_first_n(table).drop("ord"))
     warehouse.write_audit("ingest", A.ingest_audit(batch, table, status))

@@ -95,12 +95,10 @@ def apply_batch(
     commits = stream_commits(table)
     if any(c["stream"] == stream and c["batch_id"] >= batch_id for c in commits):
         return False
-    current = initial if table.latest(refresh=True) is None else table.read(schemas.RAW_SCHEMA)
     if rejected is None:
         rejected = table.spark.createDataFrame([], QUARANTINE_SCHEMA)
 
     applied = _kept_with(table, commits[-1:], "applied", _APPLIED_SCHEMA)
-    arrivals = _kept_with(table, commits[-1:], "arrivals", _ARRIVALS_SCHEMA)
     block, bit = F.floor(F.col("position") / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("position", F.lit(64)))
     fresh = (
         records.dropDuplicates(["batch_file", "position"])
@@ -115,13 +113,20 @@ def apply_batch(
     metrics = {"records": fresh.count(), "files": files.count()}
 
     batch = common.landed_batch(fresh).withColumn("ingested_at", format_iso_fixed("landed_at"))
+    stored = table.latest(refresh=True) is not None
+    rows_in, arrivals_in = table.touched_by(batch), table.touched_by(batch, "arrivals")
+    current = table.read(schemas.RAW_SCHEMA, touched=rows_in) if stored else initial
+    if table.parts("arrivals"):
+        arrivals = table.read(_ARRIVALS_SCHEMA, "arrivals", touched=arrivals_in)
+    else:  # written whole with the last streaming batch, if there was one
+        arrivals = _kept_with(table, commits[-1:], "arrivals", _ARRIVALS_SCHEMA)
     updated, arrivals = fold_by_arrival(current, arrivals, batch)
     extras = {
         "applied": applied.unionByName(new).groupBy("batch_file", "block").agg(F.bit_or("seen").alias("seen")),
-        "arrivals": arrivals,
         "quarantine": rejected.select(*QUARANTINE_SCHEMA.fieldNames()),
     }
-    table.write(updated.select(*schemas.RAW_COLUMNS), batch_id=batch_id, extras=extras, stream=stream, metrics=metrics)
+    changed = {"data": (updated.select(*schemas.RAW_COLUMNS), rows_in), "arrivals": (arrivals, arrivals_in)}
+    table.write_touched(changed, batch_id=batch_id, extras=extras, stream=stream, metrics=metrics)
     return True
 
 

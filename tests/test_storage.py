@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from snapfold import schemas, storage
 from snapfold.operators import rank as R
+from snapfold.operators.upsert import upsert_by_key
+from tests.rows import batch_rows, raw_rows
 
 
 def test_latest_version_wins_and_nothing_is_deleted(spark, scratch_dir):
@@ -43,3 +47,56 @@ def test_audits_replace_one_stage_only(spark, scratch_dir):
     storage.write_audit(spark, scratch_dir, "ingest", spark.createDataFrame([("s", "m", 2.0, None)], schemas.AUDIT_SCHEMA))
     got = {(r["stage"], r["value"]) for r in storage.read_audits(spark, scratch_dir).collect()}
     assert got == {("ingest", 2.0), ("clean", 1.0)}
+
+
+def _market(first: int, last: int, price: float) -> list[dict]:
+    """Made-up market rows."""
+    return [{"id": f"id{i}", "name": f"N{i}", "current_price": price} for i in range(first, last)]
+
+
+def _fold(spark, table, initial, rows):
+    """Upsert made-up rows into the buckets they touch; returns the rows that a plain upsert gives."""
+    batch = batch_rows(spark, rows)
+    whole = table.read(schemas.RAW_SCHEMA) if table.exists() else initial
+    expected = sorted(map(repr, upsert_by_key(whole, batch).collect()))
+    touched = table.touched_by(batch)
+    current = table.read(schemas.RAW_SCHEMA, touched=touched) if table.exists() else initial
+    updated = upsert_by_key(current, batch)
+    table.write_touched({"data": (updated.select(*schemas.RAW_COLUMNS), touched)})
+    return expected
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
+    table = storage.VersionedTable(spark, f"{scratch_dir}/t", rows_per_bucket=10)
+    initial = raw_rows(spark, [{"id": "id0"}, {"id": "id0", "name": "again"}, {"id": None}])
+    steps = [
+        _market(0, 150, 1.0),  # written whole: nothing is stored yet
+        _market(5, 10, 2.0),  # written whole, in buckets
+        _market(7, 8, 3.0),
+        [{"id": "new", "current_price": 4.0}, {"id": None, "current_price": 5.0}],
+        [],
+        _market(100, 1200, 6.0),
+        _market(0, 1, 7.0),  # makes new buckets, as the old ones are outgrown
+        _market(3, 4, 8.0),
+    ]
+    written = []
+    for rows in steps:
+        expected = _fold(spark, table, initial, rows)
+        reader = storage.VersionedTable(spark, table.root)
+        assert sorted(map(repr, reader.read(schemas.RAW_SCHEMA).collect())) == expected
+        assert reader.latest()["metrics"]["rows"] == len(expected)
+        written.append(sum(p["path"] == table.latest()["path"] for p in table.parts()))
+    assert written[0] == 0 and written[1] > 10
+    assert written[2] == 1 and 1 <= written[3] <= 2 and written[4] == 0
+    assert written[6] > 100 and written[7] == 1
+
+
+def test_a_whole_write_keeps_the_side_datasets_of_a_table_in_buckets(spark, scratch_dir):
+    table = storage.VersionedTable(spark, f"{scratch_dir}/t", rows_per_bucket=10)
+    ids = spark.range(100).select(F.col("id").cast("string"))
+    table.write(ids)
+    table.write_touched({"data": (ids, table.touched_by(ids)), "seen": (ids.limit(7), table.touched_by(ids, "seen"))})
+    table.write(ids.limit(50))
+    assert (table.read(ids.schema).count(), table.read(ids.schema, "seen").count()) == (50, 7)
+    table.write(ids.limit(0))
+    assert (table.read(ids.schema).count(), table.read(ids.schema, "seen").count()) == (0, 7)

@@ -183,6 +183,19 @@ def test_the_table_does_not_depend_on_how_records_are_grouped(spark, scratch_dir
     assert sum(r["files"] for r in found) == once.select("batch_file").distinct().count()
 
 
+def test_batches_out_of_order_fold_right_into_a_table_in_buckets(spark, scratch_dir):
+    """Late records meet their id's arrivals, whichever version holds its bucket; a batch job comes in between."""
+    initial, table = raw_rows(spark, [{"id": "id1", "name": "Stored"}]), storage.VersionedTable(spark, f"{scratch_dir}/t", rows_per_bucket=5)
+    files = [_records(f"{n}.json", n, [(f"id{i}", f"N{i} of {n}", float(n)) for i in range(n % 3, 40, n)]) for n in range(1, 7)]
+    for batch_id, n in enumerate([3, 0, 2]):
+        assert apply_batch(table, initial, _rows(spark, files[n]), batch_id)
+    table.write(table.read(schemas.RAW_SCHEMA))
+    for batch_id, n in enumerate([1, 4, 5], start=3):
+        assert apply_batch(table, initial, _rows(spark, files[n]), batch_id)
+    assert len({p["path"] for p in table.parts("arrivals")}) > 1
+    assert _same(table.read(schemas.RAW_SCHEMA), _as_batch_job(spark, initial, sum(files, [])))
+
+
 def test_a_new_checkpoint_and_a_batch_job_in_between_lose_nothing(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
