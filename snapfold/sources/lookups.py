@@ -269,12 +269,15 @@ def decode_html_entities(text: Column) -> Column:
 
 def html_cell_text(cell: Column) -> Column:
     """Cell text: inner tags removed, entities decoded, edge white space stripped."""
-    return strip_edges(decode_html_entities(F.regexp_replace(cell, r"(?s)<[^>]*>", "")))
+    text = F.array(F.regexp_replace(cell, r"(?s)<[^>]*>", ""))
+    return F.transform(text, lambda t: strip_edges(decode_html_entities(t)))[0]
 
 
 def _spanned(cell: Column, kind: str) -> Column:
     """How many rows or columns a cell spans; NULL where it does not say."""
-    return F.regexp_extract(cell, rf"""(?i)^<t[dh]\b[^>]*\b{kind}span\s*=\s*["']?\s*([0-9]+)""", 1).try_cast("int")
+    digits = F.regexp_extract(cell, rf"""(?i)^<t[dh]\b[^>]*\b{kind}span\s*=\s*["']?\s*([0-9]+)""", 1)
+    # Most cells span nothing, and a failed cast costs far more than the search.
+    return F.transform(F.array(digits), lambda d: F.when(d != "", d).try_cast("int"))[0]
 
 
 def repeat_spanning_cells(rows: Column) -> Column:
@@ -286,9 +289,10 @@ def repeat_spanning_cells(rows: Column) -> Column:
 
     def own_cells(row: Column) -> Column:
         cells = F.regexp_extract_all(row, F.lit(r"(?is)<t[dh]\b[^>]*>.*?</t[dh]\s*>"), F.lit(0))
-        height = lambda c: F.coalesce(F.nullif(_spanned(c, "row"), F.lit(0)), F.when(_spanned(c, "row") == 0, F.size(rows)), F.lit(1))
-        width = lambda c: F.greatest(F.lit(1), F.least(F.lit(1000), F.coalesce(_spanned(c, "col"), F.lit(1))))
-        return F.flatten(F.transform(cells, lambda c: F.array_repeat(F.struct(height(c).alias("left"), c.alias("cell")), width(c))))
+        sized = F.transform(cells, lambda c: F.struct(_spanned(c, "row").alias("high"), _spanned(c, "col").alias("wide"), c.alias("cell")))
+        height = lambda c: F.when(c["high"] == 0, F.size(rows)).otherwise(F.coalesce(c["high"], F.lit(1)))
+        width = lambda c: F.greatest(F.lit(1), F.least(F.lit(1000), F.coalesce(c["wide"], F.lit(1))))
+        return F.flatten(F.transform(sized, lambda c: F.array_repeat(F.struct(height(c).alias("left"), c["cell"].alias("cell")), width(c))))
 
     def line(above: Column, own: Column) -> Column:
         """Cells by column: those that reach down from above, and the row's own in the columns between."""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from snapfold import sources
+from snapfold.sources import lookups
 from tests import plain_parsers as ref
 from tests.support import assert_same_rows
 
@@ -98,3 +101,17 @@ def test_page_status_counts(spark, data_dir, folder):
         if kind == "error":
             code = (data.get("status") or {}).get("error_code")
             assert status[file_name]["error_code"] == code
+
+
+def test_cells_without_a_span_cost_little_more_than_their_search(spark):
+    """A failed cast raises an error inside Spark, which once took most of the time of an HTML scan."""
+    cells = spark.range(0, 300_000, 1, 1).select(F.concat(F.lit("<td>"), "id", F.lit("</td>")).alias("cell"))
+
+    def seconds(value):
+        start = time.perf_counter()
+        cells.agg(F.count(value)).collect()
+        return time.perf_counter() - start
+
+    searched = F.transform(F.array("cell"), lambda c: F.regexp_extract(c, r"(?i)^<t[dh]\b[^>]*\browspan\s*=\s*([0-9]+)", 1))[0]
+    spanned = F.transform(F.array("cell"), lambda c: lookups._spanned(c, "row"))[0]
+    assert min(seconds(spanned) for _ in range(3)) < 4 * min(seconds(searched) for _ in range(3)) + 0.2
